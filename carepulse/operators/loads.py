@@ -94,60 +94,61 @@ def typed_columns(table: str) -> list[Column]:
     ]
 
 
-def _checked(records: DataFrame, table: str) -> DataFrame:
-    return records.where(F.col("file_kind") == table).withColumn("_violations", violations(table))
+def checked(records: DataFrame) -> DataFrame:
+    """Records of all kinds with ``_violations``, chosen by each record's kind, in one pass."""
+    by_kind = F.when(F.lit(False), F.lit(None))
+    for table in schemas.TABLES:
+        by_kind = by_kind.when(F.col("file_kind") == table, violations(table))
+    unknown = F.array(_violation(FIELD_COUNT, "*"))
+    return records.withColumn("_violations", F.coalesce(by_kind, unknown))
 
 
-def accepted(records: DataFrame, table: str) -> DataFrame:
-    """Typed rows of the records of ``table`` that break no rule."""
+def accepted_checked(checked_records: DataFrame, table: str) -> DataFrame:
+    """Typed rows of already checked records of ``table`` that break no rule."""
     return (
-        _checked(records, table)
-        .where(F.size("_violations") == 0)
+        checked_records.where((F.col("file_kind") == table) & (F.size("_violations") == 0))
         .select(*typed_columns(table), *DELIVERY_COLUMNS)
     )
 
 
-def _all_checked(records: DataFrame) -> DataFrame:
-    """All kinds in one pass: the violation array is chosen by the record's kind."""
-    by_kind = F.when(F.lit(False), F.lit(None))
-    for table in schemas.TABLES:
-        by_kind = by_kind.when(F.col("file_kind") == table, violations(table))
-    unknown = F.array(_violation(FIELD_COUNT, "*"))
-    return records.withColumn("_violations", F.coalesce(by_kind, unknown))
+def accepted(records: DataFrame, table: str) -> DataFrame:
+    """Typed rows of the records of ``table`` that break no rule."""
+    of_kind = records.where(F.col("file_kind") == table).withColumn("_violations", violations(table))
+    return accepted_checked(of_kind, table)
 
 
-def quarantine(records: DataFrame) -> DataFrame:
+def quarantine_checked(checked_records: DataFrame) -> DataFrame:
     """One row per rejected record with the first rule it breaks and its raw text."""
     first = F.col("_violations")[0]
-    return (
-        _all_checked(records)
-        .where(F.size("_violations") > 0)
-        .select(
-            "file_name",
-            "received_at",
-            "file_kind",
-            "record_number",
-            first["rule"].alias("reason"),
-            first["column_name"].alias("column_name"),
-            "raw_record",
-        )
+    return checked_records.where(F.size("_violations") > 0).select(
+        "file_name",
+        "received_at",
+        "file_kind",
+        "record_number",
+        first["rule"].alias("reason"),
+        first["column_name"].alias("column_name"),
+        "raw_record",
     )
 
 
+def quarantine(records: DataFrame) -> DataFrame:
+    return quarantine_checked(checked(records))
+
+
 def violation_counts(records: DataFrame) -> DataFrame:
     """Records affected per (file_kind, column_name, rule); absent combinations left out."""
     return (
-        _all_checked(records)
+        checked(records)
         .select("file_kind", F.explode("_violations").alias("v"))
         .groupBy("file_kind", F.col("v.column_name").alias("column_name"), F.col("v.rule").alias("rule"))
         .agg(F.count(F.lit(1)).alias("violation_count"))
     )
 
 
-def record_outcomes(records: DataFrame) -> DataFrame:
-    """Accepted and rejected record counts per delivery."""
+def record_outcomes(checked_records: DataFrame) -> DataFrame:
+    """Accepted and rejected record counts per delivery, from checked records."""
     return (
-        _all_checked(records)
+        checked_records
         .groupBy("file_name", "received_at")
         .agg(
             F.count_if(F.size("_violations") == 0).alias("records_accepted"),
