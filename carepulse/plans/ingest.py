@@ -87,6 +87,16 @@ def quarantined(spark: SparkSession, state: str) -> DataFrame | None:
     return _committed_part(spark, state, f"{state}/quarantine")
 
 
+def batch_records(spark: SparkSession, state: str, table: str, batch: int) -> DataFrame | None:
+    """Accepted records of ``table`` written by one batch, committed or not."""
+    return _read(spark, f"{state}/loaded/{table}/batch={batch}")
+
+
+def partials(spark: SparkSession, state: str, name: str) -> DataFrame | None:
+    """The committed per-batch partial results written under ``partials/<name>``."""
+    return _committed_part(spark, state, f"{state}/partials/{name}")
+
+
 def table_version(spark: SparkSession, state: str, table: str) -> int:
     """The batch that wrote the current version of a merged table (0: the stored one)."""
     done = ledger(spark, state)
@@ -126,13 +136,18 @@ def ingest(
     spark: SparkSession,
     files: DataFrame,
     state: str,
-    stored: Callable[[str], DataFrame],
+    stored: Callable[[str], DataFrame] | None = None,
+    merge_tables: bool = True,
+    on_batch: Callable[[SparkSession, str, int], None] | None = None,
 ) -> int:
     """Take in the deliveries among ``files`` not taken before; return the batch number.
 
     ``files`` has the columns of ``source_files``; ``stored(table)`` gives the
-    stored table a merge starts from before any batch. Returns 0 when there
-    was nothing new.
+    stored table a merge starts from before any batch. With ``merge_tables``
+    off only the loaded records are kept. ``on_batch(spark, state, batch)``
+    runs after the batch's records are written and before it commits, so
+    what it writes under ``partials/<name>/batch=N`` commits with the batch.
+    Returns 0 when there was nothing new.
     """
     done = ledger(spark, state)
     batch = _last_batch(done) + 1
@@ -156,7 +171,7 @@ def ingest(
     loads.quarantine_checked(staged).write.mode("overwrite").parquet(f"{state}/quarantine/batch={batch}")
 
     for table in MERGED_TABLES:
-        if table not in loaded_kinds:
+        if not merge_tables or table not in loaded_kinds:
             continue
         base = current_table(spark, state, table, stored(table))
         new = spark.read.parquet(f"{state}/loaded/{table}/batch={batch}")
@@ -166,6 +181,9 @@ def ingest(
             merged = merge.upsert_dimension(base, new, table)
         merged.write.mode("overwrite").parquet(f"{state}/tables/{table}/v={batch}")
 
+    if on_batch is not None:
+        on_batch(spark, state, batch)
+
     outcomes = loads.record_outcomes(staged)
     rows = fresh.join(outcomes, ["file_name", "received_at"], "left").select(
         "file_name",
