@@ -285,3 +285,15 @@ def approx_monthly_median_claim(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_busiest_organizations(spark: SparkSession, folder: str) -> DataFrame:
     return approx.busiest_organizations(_encounters(spark, folder))
+
+
+# Expected claim cost.
+
+
+def expected_claim_cost_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the expected-cost model on the tables and score every encounter row."""
+    from carepulse.operators import costmodel
+
+    t = read_tables(spark, folder)
+    frame = costmodel.features(t.encounters, t.patients, t.payers)
+    return costmodel.score(costmodel.fit(frame), frame)
