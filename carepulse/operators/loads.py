@@ -20,6 +20,8 @@ columns; UUID columns are written lower-case 8-4-4-4-12.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,6 +70,10 @@ def _violation(rule: str, column: str) -> Column:
     return F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
 
 
+# The rule expressions are a few hundred column nodes per table; building them
+# takes many calls into the JVM, so each is built once per process and reused
+# (a column expression holds no data and no reference to a session).
+@lru_cache(maxsize=None)
 def violations(table: str) -> Column:
     """Array of (rule, column_name) broken by a record of ``table``, in check order."""
     cols = schemas.COLUMNS[table]
@@ -86,21 +92,26 @@ def violations(table: str) -> Column:
     return F.when(wrong_count, F.array(_violation(FIELD_COUNT, "*"))).otherwise(checked)
 
 
-def typed_columns(table: str) -> list[Column]:
+@lru_cache(maxsize=None)
+def typed_columns(table: str) -> tuple[Column, ...]:
     uuids = set(schemas.UUID_COLUMNS[table])
-    return [
+    return tuple(
         typed_value(_field(i), name, dtype, name in uuids).alias(name)
         for i, (name, dtype) in enumerate(schemas.COLUMNS[table])
-    ]
+    )
 
 
-def checked(records: DataFrame) -> DataFrame:
-    """Records of all kinds with ``_violations``, chosen by each record's kind, in one pass."""
+@lru_cache(maxsize=None)
+def _violations_by_kind() -> Column:
     by_kind = F.when(F.lit(False), F.lit(None))
     for table in schemas.TABLES:
         by_kind = by_kind.when(F.col("file_kind") == table, violations(table))
-    unknown = F.array(_violation(FIELD_COUNT, "*"))
-    return records.withColumn("_violations", F.coalesce(by_kind, unknown))
+    return F.coalesce(by_kind, F.array(_violation(FIELD_COUNT, "*")))
+
+
+def checked(records: DataFrame) -> DataFrame:
+    """Records of all kinds with ``_violations``, chosen by each record's kind, in one pass."""
+    return records.withColumn("_violations", _violations_by_kind())
 
 
 def accepted_checked(checked_records: DataFrame, table: str) -> DataFrame:
