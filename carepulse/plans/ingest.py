@@ -159,7 +159,7 @@ def ingest(
     loaded_kinds = {r[0] for r in fresh.where("loaded").select("file_kind").distinct().collect()}
 
     keys = fresh.where("loaded").select("file_name", "received_at")
-    to_load = deliveries.distinct_deliveries(files.join(keys, ["file_name", "received_at"], "left_semi"))
+    to_load = deliveries.distinct_deliveries(files).join(keys, ["file_name", "received_at"], "left_semi")
     staged_path = f"{state}/staged/batch={batch}"
     loads.checked(deliveries.records(to_load)).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)

@@ -44,10 +44,16 @@ def distinct_deliveries(source_files: DataFrame) -> DataFrame:
 
 
 def first_deliveries(source_files: DataFrame) -> DataFrame:
-    """The earliest delivery of each file name; later deliveries are repeats."""
+    """The earliest delivery of each file name; later deliveries are repeats.
+
+    Copies are dropped first, an aggregation Spark combines map-side, so a
+    file delivered in very many copies never gathers them in one task; the
+    window then ranks only the distinct deliveries of each name.
+    """
     w = Window.partitionBy("file_name").orderBy(F.col("received_at").asc())
     return (
-        source_files.withColumn("_delivery", F.row_number().over(w))
+        distinct_deliveries(source_files)
+        .withColumn("_delivery", F.row_number().over(w))
         .where(F.col("_delivery") == 1)
         .drop("_delivery")
     )
