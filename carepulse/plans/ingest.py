@@ -8,7 +8,9 @@ One state folder (on the cluster's shared storage) holds:
 * ``staged/batch=N``: the checked records of the files loaded by batch N;
 * ``loaded/<table>/batch=N``: the accepted, typed records of batch N;
 * ``quarantine/batch=N``: the records batch N rejected, with the first rule broken;
-* ``tables/<table>/v=N``: the merged table as it stands after batch N.
+* ``tables/<table>/v=N``: the merged table as it stood after batch N, written
+  by the batches that compact it;
+* ``compactions/batch=N``: the tables batch N compacted.
 
 A batch commits by appending its rows to ``deliveries``. Everything else a
 batch writes goes into folders named for the batch first, so a batch stopped
@@ -17,8 +19,11 @@ only look at committed batches. A rerun on deliveries already taken changes
 nothing. A delivery is identified by file name and arrival time: a copy of a
 delivery is counted when it arrives in the same run as the delivery itself.
 
-Merged tables are rewritten whole by each batch that changes them; the staged
-records cut the lineage so the record split runs once per batch.
+A merged table is read as its last compacted version with the accepted
+records of the later committed batches merged in, so a batch writes only its
+own records. Every ``compact_every``-th batch that loads a table writes the
+merged table out again, which bounds how many batches a reader merges. The
+staged records cut the lineage so the record split runs once per batch.
 """
 
 from __future__ import annotations
@@ -35,6 +40,8 @@ from carepulse.sources import deliveries
 
 MERGED_TABLES = ("encounters", "patients", "organizations")
 
+COMPACT_EVERY = 8
+
 LEDGER_COLUMNS = [
     "file_name",
     "file_kind",
@@ -97,22 +104,50 @@ def partials(spark: SparkSession, state: str, name: str) -> DataFrame | None:
     return _committed_part(spark, state, f"{state}/partials/{name}")
 
 
-def table_version(spark: SparkSession, state: str, table: str) -> int:
-    """The batch that wrote the current version of a merged table (0: the stored one)."""
-    done = ledger(spark, state)
+def _compacted_version(spark: SparkSession, state: str, table: str) -> int:
+    """The batch that wrote the last committed compacted version (0: the stored table)."""
+    done = _committed_part(spark, state, f"{state}/compactions")
     if done is None:
         return 0
-    row = done.where(F.col("loaded") & (F.col("file_kind") == table)).agg(F.max("batch")).first()
-    return row[0] or 0
+    return done.where(F.col("table") == table).agg(F.max("batch")).first()[0] or 0
 
 
-def current_table(spark: SparkSession, state: str, table: str, stored: DataFrame) -> DataFrame:
-    version = table_version(spark, state, table)
+def _loading_batches(done: DataFrame | None, table: str, after: int) -> int:
+    """How many committed batches after ``after`` loaded files of ``table``."""
+    if done is None:
+        return 0
+    loading = done.where(F.col("loaded") & (F.col("file_kind") == table) & (F.col("batch") > after))
+    return loading.select("batch").distinct().count()
+
+
+def _merge(table: str, base: DataFrame, delivered: DataFrame) -> DataFrame:
+    if table == "encounters":
+        return merge.merge_encounters(base, delivered)
+    return merge.upsert_dimension(base, delivered, table)
+
+
+def _resolve(
+    spark: SparkSession, state: str, table: str, stored: DataFrame, extra: DataFrame | None = None
+) -> DataFrame:
+    """The last compacted version with later committed records (and ``extra``) merged in."""
+    version = _compacted_version(spark, state, table)
     if version == 0:
-        return stored if table != "encounters" else stored.withColumn(
+        base = stored if table != "encounters" else stored.withColumn(
             "last_received_at", F.lit(None).cast("timestamp")
         )
-    return spark.read.parquet(f"{state}/tables/{table}/v={version}")
+    else:
+        base = spark.read.parquet(f"{state}/tables/{table}/v={version}")
+    delivered = None
+    if _loading_batches(ledger(spark, state), table, version) > 0:
+        delivered = loaded_records(spark, state, table).where(F.col("batch") > version).drop("batch")
+    if extra is not None:
+        delivered = extra if delivered is None else delivered.unionByName(extra)
+    return base if delivered is None else _merge(table, base, delivered)
+
+
+def current_table(spark: SparkSession, state: str, table: str, stored: DataFrame) -> DataFrame:
+    """A merged table as the committed batches leave it."""
+    return _resolve(spark, state, table, stored)
 
 
 def _new_deliveries(files: DataFrame, done: DataFrame | None) -> DataFrame:
@@ -139,12 +174,15 @@ def ingest(
     stored: Callable[[str], DataFrame] | None = None,
     merge_tables: bool = True,
     on_batch: Callable[[SparkSession, str, int], None] | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> int:
     """Take in the deliveries among ``files`` not taken before; return the batch number.
 
     ``files`` has the columns of ``source_files``; ``stored(table)`` gives the
     stored table a merge starts from before any batch. With ``merge_tables``
-    off only the loaded records are kept. ``on_batch(spark, state, batch)``
+    off only the loaded records are kept; with it on, a table is compacted
+    when this batch is the ``compact_every``-th since its last compaction to
+    load it. ``on_batch(spark, state, batch)``
     runs after the batch's records are written and before it commits, so
     what it writes under ``partials/<name>/batch=N`` commits with the batch.
     Returns 0 when there was nothing new.
@@ -170,16 +208,20 @@ def ingest(
         )
     loads.quarantine_checked(staged).write.mode("overwrite").parquet(f"{state}/quarantine/batch={batch}")
 
+    compacted = []
     for table in MERGED_TABLES:
         if not merge_tables or table not in loaded_kinds:
             continue
-        base = current_table(spark, state, table, stored(table))
+        since = _loading_batches(done, table, _compacted_version(spark, state, table))
+        if since + 1 < compact_every:
+            continue
         new = spark.read.parquet(f"{state}/loaded/{table}/batch={batch}")
-        if table == "encounters":
-            merged = merge.merge_encounters(base, new)
-        else:
-            merged = merge.upsert_dimension(base, new, table)
+        merged = _resolve(spark, state, table, stored(table), extra=new)
         merged.write.mode("overwrite").parquet(f"{state}/tables/{table}/v={batch}")
+        compacted.append((table,))
+    spark.createDataFrame(compacted, "table string").write.mode("overwrite").parquet(
+        f"{state}/compactions/batch={batch}"
+    )
 
     if on_batch is not None:
         on_batch(spark, state, batch)

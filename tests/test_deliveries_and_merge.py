@@ -240,6 +240,19 @@ def test_ingest_in_batches_equals_one_run_and_reruns_change_nothing(spark, tmp_p
     assert ingest.quarantined(spark, one).count() == 1
 
 
+def test_compacting_every_batch_gives_the_table_merged_on_read(spark, tmp_path):
+    files = _delivery_files(spark)
+    expected = [(uid(1), Decimal("15.00")), (uid(2), Decimal("20.00")), (uid(3), Decimal("30.00")), (uid(9), Decimal("9.00"))]
+    for every in (1, 2):
+        state = str(tmp_path / f"every{every}")
+        for cut in ("2021-01-15", "2021-02-15", "2021-04-01"):
+            ingest.ingest(spark, files.where(F.col("received_at") < F.lit(cut).cast("timestamp")), state,
+                          lambda t: _stored(spark), compact_every=every)
+        assert _table(spark, state) == expected
+    assert ingest._compacted_version(spark, str(tmp_path / "every1"), "encounters") == 2
+    assert ingest._compacted_version(spark, str(tmp_path / "every2"), "encounters") == 2
+
+
 def test_a_batch_stopped_before_commit_is_redone(spark, tmp_path):
     files = _delivery_files(spark)
     state = str(tmp_path / "state")
