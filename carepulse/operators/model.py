@@ -6,9 +6,10 @@ dimensions with left joins that never drop or repeat an encounter. Reports that
 need no dimension run on ``encounter_base`` alone, since Catalyst cannot remove
 an unused left join by itself.
 
-Join strategy: payers stay at a handful of rows and are broadcast. Patients and
-organizations grow with the encounters, so no hint is given; adaptive execution
-broadcasts them when their measured size is small and otherwise runs a
+Join strategy: no dimension carries a broadcast hint, since nothing bounds how
+many payers, patients or organizations a delivery holds. Adaptive execution
+measures each side at run time and broadcasts it only below
+``spark.sql.adaptive.autoBroadcastJoinThreshold``; a larger side runs as a
 sort-merge join whose skewed partitions (the one very busy hospital, NULL keys)
 it splits at run time.
 """
@@ -155,10 +156,8 @@ def organization_lookup(organizations: DataFrame) -> DataFrame:
 
 
 def payer_lookup(payers: DataFrame) -> DataFrame:
-    """Payers are a fixed handful of rows; broadcast them."""
-    return F.broadcast(
-        dimension_lookup(payers, [F.col("name").alias("_payer_name")], "_payer_key", "payers")
-    )
+    """Payer names by key; the join strategy is left to the measured size."""
+    return dimension_lookup(payers, [F.col("name").alias("_payer_name")], "_payer_key", "payers")
 
 
 def with_patient(base: DataFrame, patients: DataFrame) -> DataFrame:

@@ -60,9 +60,8 @@ def stop_before_start_condition() -> Column:
     return F.coalesce(F.col("stop_time") < F.col("start_time"), F.lit(False))
 
 
-def dimension_keys(dim: DataFrame, key_name: str, broadcast: bool = False) -> DataFrame:
-    keys = dim.select(uuid_key(F.col("id")).alias(key_name)).where(F.col(key_name).isNotNull()).distinct()
-    return F.broadcast(keys) if broadcast else keys
+def dimension_keys(dim: DataFrame, key_name: str) -> DataFrame:
+    return dim.select(uuid_key(F.col("id")).alias(key_name)).where(F.col(key_name).isNotNull()).distinct()
 
 
 def with_match_flags(
@@ -77,7 +76,7 @@ def with_match_flags(
     )
     pk = dimension_keys(patients, "_pk")
     ok = dimension_keys(organizations, "_ok")
-    yk = dimension_keys(payers, "_yk", broadcast=True)
+    yk = dimension_keys(payers, "_yk")
     joined = (
         e.join(pk, e["_pid"] == pk["_pk"], "left")
         .join(ok, F.col("_oid") == ok["_ok"], "left")
@@ -143,26 +142,26 @@ def stop_before_start(encounters: DataFrame) -> DataFrame:
     return _single(encounters, STOP_BEFORE_START, stop_before_start_condition())
 
 
-def _unmatched(encounters: DataFrame, dim: DataFrame, column: str, name: str, null_counts: bool, broadcast: bool) -> DataFrame:
+def _unmatched(encounters: DataFrame, dim: DataFrame, column: str, name: str, null_counts: bool) -> DataFrame:
     e = encounters.select(uuid_key(F.col(column)).alias("_k"))
     if not null_counts:
         e = e.where(F.col("_k").isNotNull())
-    keys = dimension_keys(dim, "_dk", broadcast=broadcast)
+    keys = dimension_keys(dim, "_dk")
     orphans = e.join(keys, e["_k"] == keys["_dk"], "left_anti")
     return orphans.agg(*_check_row(name, F.count(F.lit(1))))
 
 
 def unmatched_patients(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     """Rows whose patient id matches no patient; a NULL id counts."""
-    return _unmatched(encounters, patients, "patient_id", UNMATCHED_PATIENTS, True, False)
+    return _unmatched(encounters, patients, "patient_id", UNMATCHED_PATIENTS, True)
 
 
 def unmatched_organizations(encounters: DataFrame, organizations: DataFrame) -> DataFrame:
-    return _unmatched(encounters, organizations, "organization_id", UNMATCHED_ORGANIZATIONS, False, False)
+    return _unmatched(encounters, organizations, "organization_id", UNMATCHED_ORGANIZATIONS, False)
 
 
 def unmatched_payers(encounters: DataFrame, payers: DataFrame) -> DataFrame:
-    return _unmatched(encounters, payers, "payer_id", UNMATCHED_PAYERS, False, True)
+    return _unmatched(encounters, payers, "payer_id", UNMATCHED_PAYERS, False)
 
 
 def with_status(checks: DataFrame) -> DataFrame:

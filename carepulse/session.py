@@ -15,11 +15,13 @@ from pyspark.sql import SparkSession
 UTC = "UTC"
 
 # Settings a cluster job wants for these plans: UTC calendar math, adaptive
-# execution (runtime broadcast by measured size, partition coalescing and
-# skewed-partition splitting for the hot facility and NULL keys).
+# execution (runtime broadcast by measured size under a fixed threshold,
+# partition coalescing and skewed-partition splitting for the hot facility and
+# NULL keys).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": UTC,
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
