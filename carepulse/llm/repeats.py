@@ -3,14 +3,16 @@
 Every window of ``length`` bytes has a key: the least hash of the 16-byte
 pieces in it. Equal windows have equal keys, so only windows whose key occurs
 twice can repeat. These are cut out with their surroundings and dealt to
-shards by key; each shard's text is suffix-sorted, and two suffixes that share
-``length`` bytes mark a repeated window.
+shards by key. A task sends each distinct excerpt once, for copies only its
+digest. Each shard's distinct text is suffix-sorted, and two suffixes that
+share ``length`` bytes mark a repeated window.
 """
 
 from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,10 @@ from carepulse.llm.suffixes import suffixes_down
 from carepulse.session import work_dir
 
 PIECE = 16
+SPREAD = 128
 BLOCK = 2_000_000
 FILTER_BITS = 1 << 27
+MOST_PRINTS = 500_000
 END = b"\xff"  # never part of UTF-8
 
 
@@ -36,29 +40,53 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def window_runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key, first start and number of starts of each run of windows that share their least piece."""
-    if len(data) < length:
-        return (np.zeros(0, np.int64),) * 3
-    keys, starts = [], []
-    width = length - PIECE + 1
-    for low in range(0, len(data) - length + 1, BLOCK):
-        part = np.frombuffer(data, np.uint8, min(len(data) - low, BLOCK + length - 1), low).astype(np.uint64) + np.uint64(1)
-        step, factor = 1, 0x9E3779B97F4A7C15
-        while step < PIECE:
-            part = part[:-step] * np.uint64(factor) + part[step:]
-            step, factor = 2 * step, factor * factor % 2**64
-        part ^= part >> np.uint64(29)
-        part *= np.uint64(0xBF58476D1CE4E5B9)
-        # The low bits tell equal pieces in one window apart, so that each run belongs to one piece.
-        part = (part & ~np.uint64(4095)) | (np.arange(low, low + len(part), dtype=np.uint64) & np.uint64(4095))
-        least = _least(part, width)
-        new = np.flatnonzero(np.diff(least)) + 1
-        new = np.concatenate(([0], new))
-        keys.append(least[new] >> np.uint64(12))
-        starts.append(new + low)
-    key, first = np.concatenate(keys).astype(np.int64), np.concatenate(starts)
-    return key, first, np.diff(first, append=len(data) - length + 1)
+class Windows:
+    """The windows of one text in runs that share their least piece, and the marks in it.
+
+    A run has a ``key`` and reaches from start ``first`` to before ``end``.
+    Marks are pieces chosen by their own hash alone (one in ``SPREAD``), so a
+    window that holds a mark found only once in the corpus cannot repeat.
+    """
+
+    def __init__(self, data: bytes, length: int):
+        keys, starts, marks, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for low in range(0, len(data) - length + 1, BLOCK):
+            size = min(len(data) - low, BLOCK + length - 1)
+            part = np.frombuffer(data, np.uint8, size, low).astype(np.uint64) + np.uint64(1)
+            step, factor = 1, 0x9E3779B97F4A7C15
+            while step < PIECE:
+                part = part[:-step] * np.uint64(factor) + part[step:]
+                step, factor = 2 * step, factor * factor % 2**64
+            part ^= part >> np.uint64(29)
+            part *= np.uint64(0xBF58476D1CE4E5B9)
+            own = BLOCK if low + BLOCK <= len(data) - length else len(part)  # the rest belongs to the next block
+            mark = np.flatnonzero((part[:own] >> np.uint64(12)) % np.uint64(SPREAD) == 0)
+            marks.append(part[mark] >> np.uint64(12) | np.uint64(1 << 52))
+            places.append(mark + low)
+            # The low bits tell equal pieces in one window apart, so that each run belongs to one piece.
+            part = (part & ~np.uint64(4095)) | (np.arange(low, low + len(part), dtype=np.uint64) & np.uint64(4095))
+            least = _least(part, length - PIECE + 1)
+            new = np.concatenate(([0], np.flatnonzero(np.diff(least)) + 1))
+            keys.append(least[new] >> np.uint64(12))
+            starts.append(new + low)
+        self.length = length
+        self.key, self.first = np.concatenate(keys).astype(np.int64), np.concatenate(starts)
+        self.end = np.append(self.first[1:], len(data) - length + 1)[: len(self.first)]
+        self.mark, self.place = np.concatenate(marks).astype(np.int64), np.concatenate(places)
+
+    def repeatable(self, bitmap: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Key, first start and end of what is left of each run without windows that cannot repeat."""
+        bit = np.concatenate((self.key, self.mark)) % FILTER_BITS
+        known = (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+        known, once = known[: len(self.key)], self.place[~known[len(self.key) :]]
+        for key, first, end in zip(self.key[known].tolist(), self.first[known].tolist(), self.end[known].tolist()):
+            inside = once[np.searchsorted(once, first) : np.searchsorted(once, end + self.length - PIECE)].tolist()
+            for mark in inside:  # windows from here to there would hold the mark
+                if first < mark + PIECE - self.length:
+                    yield key, first, min(end, mark + PIECE - self.length)
+                first = max(first, mark + 1)
+            if first < end:
+                yield key, first, end
 
 
 def _bitmap_of_repeated(rows: DataFrame, length: int) -> np.ndarray:
@@ -66,8 +94,11 @@ def _bitmap_of_repeated(rows: DataFrame, length: int) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [window_runs(text.as_py() or b"", length)[0] for text in batch.column(2)]
-            keys, n = np.unique(np.concatenate(held) if held else np.zeros(0, np.int64), return_counts=True)
+            held = [np.zeros(0, np.int64)]
+            for text in batch.column(2):
+                windows = Windows(text.as_py() or b"", length)
+                held += [windows.key, windows.mark]
+            keys, n = np.unique(np.concatenate(held), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
 
     keys = rows.mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
@@ -85,46 +116,47 @@ def _shard_spans(length: int, held: int):
     """For one shard, the repeated windows of every excerpt as byte spans of its document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[bytes, int] = {}
-        excerpts, rows, firsts, twice, offsets, sizes, at = [], [], [], set(), [], [], 0
+        numbers: dict[bytes, int] = {}
+        rows, firsts, excerpts, offsets, sizes, at = [], [], [], {}, {}, 0
         with tempfile.TemporaryDirectory() as folder, tempfile.TemporaryFile(dir=folder) as file:
             for batch in batches:
-                for row, first, excerpt in zip(*(batch.column(c) for c in ("row", "first", "excerpt"))):
-                    excerpt = excerpt.as_py()
-                    number = seen.setdefault(excerpt, len(seen))
-                    new = number == len(offsets)
-                    if new:
-                        offsets.append(at)
-                        sizes.append(len(excerpt) - length + 1)
-                    if new or number not in twice:  # a third copy would change nothing
-                        if not new:
-                            twice.add(number)
-                        file.write(excerpt + END)
-                        at += len(excerpt) + 1
-                    excerpts.append(number)
-                    rows.append(row.as_py())
-                    firsts.append(first.as_py())
+                rows.append(batch.column(1).to_numpy())
+                firsts.append(batch.column(2).to_numpy())
+                found = np.empty(batch.num_rows, np.int64)
+                for i, (print_, excerpt) in enumerate(zip(batch.column(3).to_pylist(), batch.column(4))):
+                    found[i] = number = numbers.setdefault(print_, len(numbers))
+                    if excerpt.is_valid and number not in offsets:
+                        data = excerpt.as_py()
+                        file.write(data + END)
+                        offsets[number], sizes[number] = at, len(data) - length + 1
+                        at += len(data) + 1
+                excerpts.append(found)
             if not at:
                 return
-            seen.clear()
+            numbers.clear()
             file.flush()
             text = np.memmap(file, np.uint8, "r", shape=(at,))
             repeated = np.zeros(at + 1, bool)
             last = -1
             for block in suffixes_down(text, length, folder, held):
-                found = block[:, 1] >= length
-                places = block[:, 0]
-                repeated[places[found]] = True
-                repeated[np.concatenate(([last], places[:-1]))[found]] = True
+                alike, places = block[:, 1] >= length, block[:, 0]
+                repeated[places[alike]] = True
+                repeated[np.concatenate(([last], places[:-1]))[alike]] = True
                 last = places[-1]
-            spans = []
-            for offset, size in zip(offsets, sizes):
-                edges = np.flatnonzero(np.diff(repeated[offset : offset + size].astype(np.int8), prepend=0, append=0))
-                spans.append(edges.reshape(-1, 2).tolist())
             del text
+        excerpts, rows, firsts = (np.concatenate(x) for x in (excerpts, rows, firsts))
+        times = np.bincount(excerpts)
+        spans = []
+        for number, many in enumerate(times.tolist()):
+            offset, size = offsets[number], sizes[number]
+            if many > 1:  # all of an excerpt that occurs twice repeats
+                spans.append([(0, size)])
+                continue
+            edges = np.flatnonzero(np.diff(repeated[offset : offset + size].astype(np.int8), prepend=0, append=0))
+            spans.append(edges.reshape(-1, 2).tolist())
         for i in range(0, len(rows), 50_000):
             out = [(row, first + a, first + b - 1 + length)
-                   for row, first, number in zip(rows[i : i + 50_000], firsts[i : i + 50_000], excerpts[i : i + 50_000])
+                   for row, first, number in zip(*(x[i : i + 50_000].tolist() for x in (rows, firsts, excerpts)))
                    for a, b in spans[number]]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=["row", "begin", "end"])
@@ -155,22 +187,26 @@ def drop_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", tex
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = sent.value
+        sent_before: set[bytes] = set()
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 out: list[tuple] = []
                 for row, text in zip(batch.column(0)[i : i + 500].to_pylist(), batch.column(2)[i : i + 500]):
                     data = text.as_py() or b""
-                    key, first, n = window_runs(data, length)
-                    bit = key % FILTER_BITS
-                    some = np.flatnonzero(bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
-                    out += [(k, row, a, data[a : a + m + length - 1])
-                            for k, a, m in zip(key[some].tolist(), first[some].tolist(), n[some].tolist())]
+                    for key, first, end in Windows(data, length).repeatable(bitmap):
+                        excerpt = data[first : end + length - 1]
+                        print_ = blake2b(excerpt, digest_size=16).digest()
+                        out.append((key, row, first, print_, None if print_ in sent_before else excerpt))
+                        sent_before.add(print_)
+                if len(sent_before) > MOST_PRINTS:
+                    sent_before.clear()
                 if out:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                        names=["key", "row", "first", "excerpt"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
-    excerpts = texts.mapInArrow(cut, "key bigint, row bigint, first bigint, excerpt binary").repartition("key")
+    names = ["key", "row", "first", "print", "excerpt"]
+    excerpts = texts.mapInArrow(
+        cut, "key bigint, row bigint, first bigint, print binary, excerpt binary").repartition("key")
     spans = excerpts.mapInArrow(_shard_spans(length, held), "row bigint, begin bigint, end bigint").groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
     joined = stored.join(spans, "row", "left").select(

@@ -22,8 +22,8 @@ HELD = 4_000_000
 class DiskQueue:
     """Tuples by symbol, each symbol's in order of arrival. Chunks beyond ``held`` rows move to a file."""
 
-    def __init__(self, folder: str, held: int = HELD):
-        self.file, self.held = tempfile.TemporaryFile(dir=folder), held
+    def __init__(self, folder: str, held: int, kind: type):
+        self.file, self.held, self.kind = tempfile.TemporaryFile(dir=folder), held, np.dtype(kind)
         self.chunks: dict[int, list] = {}
         self.inside = 0
 
@@ -49,9 +49,9 @@ class DiskQueue:
                 self.inside -= len(chunk)
             else:
                 self.file.seek(chunk[0])
-                chunk = np.frombuffer(self.file.read(chunk[1] * 16), np.int64).reshape(-1, 2)
+                chunk = np.frombuffer(self.file.read(chunk[1] * 2 * self.kind.itemsize), self.kind).reshape(-1, 2)
             out.append(chunk)
-        return np.concatenate(out) if out else np.zeros((0, 2), np.int64)
+        return np.concatenate(out) if out else np.zeros((0, 2), self.kind)
 
 
 def _rises(text: np.ndarray) -> np.ndarray:
@@ -96,36 +96,40 @@ class _Sweep:
         take = np.flatnonzero((before >= 0) & (self.rises[before] == self.rising))
         lcp = rows[:, 1]
         batch = len(self.mins)
-        self.mins.append(int(lcp.min()))
+        if self.depth:
+            self.mins.append(int(lcp.min()))
         if not len(take):
             return
         symbols = self.text[before[take]]
         order = np.argsort(symbols, kind="stable")
         take, symbols = take[order], symbols[order]
         cuts = np.flatnonzero(np.diff(symbols)) + 1
+        if not self.depth:
+            for part in np.split(np.stack((before[take], np.zeros_like(lcp[take])), 1), cuts):
+                self.queue.push(int(self.text[part[0, 0]]), part)
+            return
         firsts, lasts = np.concatenate(([0], cuts)), np.concatenate((cuts, [len(take)])) - 1
-        shared = np.zeros(len(take), np.int64)
+        lcp = lcp.astype(np.int16 if self.depth < 2**15 else lcp.dtype)
+        shared = np.zeros(len(take), np.int32 if self.depth < 2**31 else np.int64)
         later = np.ones(len(take), bool)
         later[firsts] = False
         inner = np.flatnonzero(later)
         shared[inner] = _range_min(lcp, take[inner - 1] + 1, take[inner])
         head, tail = np.minimum.accumulate(lcp), np.minimum.accumulate(lcp[::-1])[::-1]
-        rows = np.stack((before[take], shared + 1), 1)
+        rows = np.stack((before[take], np.minimum(shared + 1, self.depth)), 1).astype(self.queue.kind)
         for first, last in zip(firsts.tolist(), lasts.tolist()):
             symbol = int(symbols[first])
             known = self.tails.get(symbol)
             carried = 0 if known is None else min(known[1], int(head[take[first]]), *self.mins[known[0] + 1 : batch])
-            rows[first, 1] = carried + 1
+            rows[first, 1] = min(carried + 1, self.depth)
             at = take[last] + 1
             self.tails[symbol] = (batch, int(tail[at]) if at < len(lcp) else self.depth)
-            part = rows[first : last + 1]
-            np.minimum(part[:, 1], self.depth, out=part[:, 1])
-            self.queue.push(symbol, part)
+            self.queue.push(symbol, rows[first : last + 1])
 
 
 def _range_min(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Minimum of ``values`` between each ``low`` and ``high``, both included."""
-    out, width = np.empty(len(low), np.int64), high - low + 1
+    out, width = np.empty(len(low), values.dtype), high - low + 1
     level, size = values, 1
     while len(width):
         now = np.flatnonzero((width >= size) & (width < 2 * size))
@@ -140,19 +144,21 @@ def _sorted_down(text: np.ndarray, rises: np.ndarray, starts: np.ndarray, common
                  folder: str, held: int) -> Iterator[np.ndarray]:
     """All suffixes from the largest to the smallest as (position, common prefix with the one before).
 
-    ``starts`` are the minima in order, ``common`` their common prefixes.
+    ``starts`` are the minima in order, ``common`` their common prefixes. A
+    ``depth`` of zero leaves common prefixes out.
     """
-    queue, falling = DiskQueue(folder, held), DiskQueue(folder, held)
+    kind = np.int32 if len(text) < 2**31 else np.int64
+    queue, falling = DiskQueue(folder, held, kind), DiskQueue(folder, held, kind)
     first = text[starts]
     groups = np.flatnonzero(np.diff(first, prepend=-1)) if len(starts) else np.zeros(0, int)
     minima = {int(first[a]): (a, b) for a, b in zip(groups, np.append(groups[1:], len(starts)))}
     sweep = _Sweep(text, rises, False, depth, queue)
-    queue.push(int(text[-1]), np.array([[len(text) - 1, 0]], np.int64))
+    queue.push(int(text[-1]), np.array([[len(text) - 1, 0]], kind))
     symbols = np.unique(text).tolist()
 
     def linked(rows: np.ndarray, last: int | None) -> np.ndarray:
         """Measure the first tuple's common prefix anew, as it follows one from elsewhere."""
-        rows[0, 1] = 0 if last is None else _common(text, rows[:1, 0], np.array([last]), depth)[0]
+        rows[0, 1] = 0 if last is None or not depth else _common(text, rows[:1, 0], np.array([last]), depth)[0]
         return rows
 
     for symbol in symbols:
@@ -165,8 +171,8 @@ def _sorted_down(text: np.ndarray, rises: np.ndarray, starts: np.ndarray, common
             sweep.induce(rows)
         if symbol in minima:
             a, b = minima[symbol]
-            sweep.induce(linked(np.stack((starts[a:b], common[a:b]), 1), last))
-    queue = DiskQueue(folder, held)
+            sweep.induce(linked(np.stack((starts[a:b], common[a:b]), 1).astype(kind), last))
+    queue = DiskQueue(folder, held, kind)
     sweep = _Sweep(text, rises, True, depth, queue)
     for symbol in reversed(symbols):
         sweep.start_symbol()
@@ -178,19 +184,34 @@ def _sorted_down(text: np.ndarray, rises: np.ndarray, starts: np.ndarray, common
             yield rows
         rows = falling.pop(symbol)
         if len(rows):
-            rows = np.stack((rows[::-1, 0], np.append(0, rows[:0:-1, 1])), 1)
+            rows = np.stack((rows[::-1, 0], np.append(0, rows[:0:-1, 1])), 1).astype(kind)
             sweep.induce(linked(rows, last))
             yield rows
 
 
 def _order_in_memory(names: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the suffixes of ``names`` and their common prefixes, by doubling, up to ``depth`` names."""
-    ranks = [np.unique(names, return_inverse=True)[1].astype(np.int64)]
-    step, n = 1, len(names)
-    while step < depth and ranks[-1].max() < n - 1:
-        after = np.zeros(n, np.int64)
-        after[:-step] = ranks[-1][step:] + 1
-        ranks.append(np.unique(ranks[-1] * (n + 1) + after, return_inverse=True)[1])
+    """Order of the suffixes of ``names`` and their common prefixes, up to ``depth`` names.
+
+    Each round doubles the names that decide, and sorts only suffixes still alike.
+    """
+    n = len(names)
+    counts = np.bincount(names)
+    ranks = [(np.cumsum(counts) - counts)[names]]  # the place of a group's first suffix in the order
+    open_ones = np.flatnonzero(counts[names] > 1)
+    step = 1
+    while step < depth and len(open_ones):
+        rank = ranks[-1].copy()
+        after = open_ones + step
+        keys = rank[open_ones] * (n + 1) + np.where(after < n, rank[np.minimum(after, n - 1)] + 1, 0)
+        order = np.argsort(keys)
+        open_ones, keys = open_ones[order], keys[order]
+        old, index = keys // (n + 1), np.arange(len(keys))
+        place = old + index - np.maximum.accumulate(np.where(np.diff(old, prepend=-1) != 0, index, 0))
+        new = np.diff(keys, prepend=-1) != 0
+        rank[open_ones] = np.maximum.accumulate(np.where(new, place, 0))
+        alone = new & np.append(new[1:], True)
+        open_ones = open_ones[~alone]
+        ranks.append(rank)
         step *= 2
     order = np.argsort(ranks[-1], kind="stable")
     common = np.zeros(n, np.int64)
@@ -220,7 +241,7 @@ def suffixes_down(text: np.ndarray, depth: int, folder: str, held: int = HELD) -
     is_minimum[minima] = True
     rough = minima[np.argsort(text[minima], kind="stable")]
     pieces = np.concatenate([rows[is_minimum[rows[:, 0]], 0] for rows in _sorted_down(
-        text, rises, rough, np.zeros(len(rough), np.int64), 1, folder, held)])[::-1]
+        text, rises, rough, np.zeros(len(rough), np.int64), 0, folder, held)])[::-1]
     number = np.zeros(len(text), np.int64)
     number[minima] = np.arange(len(minima))
     length = np.append(np.diff(minima) + 1, len(text) - minima[-1] + 1)
@@ -237,7 +258,7 @@ def suffixes_down(text: np.ndarray, depth: int, folder: str, held: int = HELD) -
     names = np.empty(len(minima), np.int64)
     names[number[pieces]] = np.concatenate(([0], np.cumsum(~alike)))
     if len(names) <= held:
-        order, common = _order_in_memory(names, depth)
+        order, common = _order_in_memory(names, depth // 2 + 1)  # minima lie two characters apart at least
     else:
         down = np.concatenate(list(suffixes_down(names, depth, folder, held)))
         order, common = down[::-1, 0], np.append(0, down[:0:-1, 1])
