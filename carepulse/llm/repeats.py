@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepulse.llm.suffixes import suffixes_down
-from carepulse.session import work_dir
 
 PIECE = 16
-SPREAD = 128
+SPREAD = 32
 BLOCK = 2_000_000
 FILTER_BITS = 1 << 27
 MOST_PRINTS = 500_000
@@ -117,13 +116,14 @@ def _shard_spans(length: int, held: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers: dict[bytes, int] = {}
-        rows, firsts, excerpts, offsets, sizes, at = [], [], [], {}, {}, 0
+        rows, twins, firsts, excerpts, offsets, sizes, at = [], [], [], [], {}, {}, 0
         with tempfile.TemporaryDirectory() as folder, tempfile.TemporaryFile(dir=folder) as file:
             for batch in batches:
                 rows.append(batch.column(1).to_numpy())
-                firsts.append(batch.column(2).to_numpy())
+                twins.append(batch.column(2).to_numpy())
+                firsts.append(batch.column(3).to_numpy())
                 found = np.empty(batch.num_rows, np.int64)
-                for i, (print_, excerpt) in enumerate(zip(batch.column(3).to_pylist(), batch.column(4))):
+                for i, (print_, excerpt) in enumerate(zip(batch.column(4).to_pylist(), batch.column(5))):
                     found[i] = number = numbers.setdefault(print_, len(numbers))
                     if excerpt.is_valid and number not in offsets:
                         data = excerpt.as_py()
@@ -144,7 +144,7 @@ def _shard_spans(length: int, held: int):
                 repeated[np.concatenate(([last], places[:-1]))[alike]] = True
                 last = places[-1]
             del text
-        excerpts, rows, firsts = (np.concatenate(x) for x in (excerpts, rows, firsts))
+        excerpts, rows, twins, firsts = (np.concatenate(x) for x in (excerpts, rows, twins, firsts))
         times = np.bincount(excerpts)
         spans = []
         for number, many in enumerate(times.tolist()):
@@ -155,11 +155,11 @@ def _shard_spans(length: int, held: int):
             edges = np.flatnonzero(np.diff(repeated[offset : offset + size].astype(np.int8), prepend=0, append=0))
             spans.append(edges.reshape(-1, 2).tolist())
         for i in range(0, len(rows), 50_000):
-            out = [(row, first + a, first + b - 1 + length)
-                   for row, first, number in zip(*(x[i : i + 50_000].tolist() for x in (rows, firsts, excerpts)))
+            out = [(row, twin, first + a, first + b - 1 + length)
+                   for row, twin, first, number in zip(*(x[i : i + 50_000].tolist() for x in (rows, twins, firsts, excerpts)))
                    for a, b in spans[number]]
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=["row", "begin", "end"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=["row", "twin", "begin", "end"])
 
     return run
 
@@ -178,38 +178,39 @@ def drop_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", tex
     spark = docs.sparkSession
     added = ("kept", "n_bytes", "n_removed", "n_spans")
     docs = docs.drop(*added)
-    path = work_dir(spark, "texts")
-    docs.select(F.struct(*(F.col(c) for c in docs.columns)).alias("doc")).select(
-        F.monotonically_increasing_id().alias("row"), "doc").write.parquet(path)
-    stored = spark.read.parquet(path)
-    texts = stored.select("row", F.lit(0).alias("zero"), F.col(f"doc.{text_col}").cast("binary").alias("text"))
+    # Two hashes name a row. Equal rows share the name, and have equal spans anyway.
+    name = [F.xxhash64(id_col, text_col).alias("row"), F.xxhash64(text_col, id_col).alias("twin")]
+    texts = docs.select(*name, F.col(text_col).cast("binary").alias("text"))
     sent = spark.sparkContext.broadcast(_bitmap_of_repeated(texts, length))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = sent.value
         sent_before: set[bytes] = set()
-        types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 out: list[tuple] = []
-                for row, text in zip(batch.column(0)[i : i + 500].to_pylist(), batch.column(2)[i : i + 500]):
-                    data = text.as_py() or b""
+                for row, twin, text in zip(*(batch.column(c)[i : i + 500] for c in range(3))):
+                    row, twin, data = row.as_py(), twin.as_py(), text.as_py() or b""
                     for key, first, end in Windows(data, length).repeatable(bitmap):
                         excerpt = data[first : end + length - 1]
                         print_ = blake2b(excerpt, digest_size=16).digest()
-                        out.append((key, row, first, print_, None if print_ in sent_before else excerpt))
+                        out.append((key, row, twin, first, print_, None if print_ in sent_before else excerpt))
                         sent_before.add(print_)
                 if len(sent_before) > MOST_PRINTS:
                     sent_before.clear()
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
-    names = ["key", "row", "first", "print", "excerpt"]
+    names = ["key", "row", "twin", "first", "print", "excerpt"]
+    # Shards are cut small; each sorts its text within the memory of one task.
+    shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     excerpts = texts.mapInArrow(
-        cut, "key bigint, row bigint, first bigint, print binary, excerpt binary").repartition("key")
-    spans = excerpts.mapInArrow(_shard_spans(length, held), "row bigint, begin bigint, end bigint").groupBy("row").agg(
+        cut, "key bigint, row bigint, twin bigint, first bigint, print binary, excerpt binary").repartition(shards, "key")
+    spans = excerpts.mapInArrow(_shard_spans(length, held), "row bigint, twin bigint, begin bigint, end bigint").groupBy("row", "twin").agg(
         F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
-    joined = stored.join(spans, "row", "left").select(
+    named = docs.select(*name, F.struct(*(F.col(c) for c in docs.columns)).alias("doc"))
+    joined = named.join(spans, ["row", "twin"], "left").select(
         "doc", F.col("spans.begin").alias("begins"), F.col("spans.end").alias("ends"),
         F.coalesce(F.col(f"doc.{text_col}").cast("binary"), F.lit(b"")).alias("text"))
 

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 
 HELD = 4_000_000
+BLOCK = 1_000_000
 
 
 class DiskQueue:
@@ -56,10 +57,16 @@ class DiskQueue:
 
 def _rises(text: np.ndarray) -> np.ndarray:
     """True where a suffix is smaller than the one after it; the end of the text is smaller than anything."""
-    ends = np.flatnonzero(text[1:] != text[:-1])
     out = np.zeros(len(text), bool)
-    if len(ends):
-        out[: ends[-1] + 1] = np.repeat(text[ends] < text[ends + 1], np.diff(ends, prepend=-1))
+    rising, high = False, len(text) - 1
+    while high > 0:  # from the end, as a run of equal characters rises if what follows it does
+        low = max(0, high - BLOCK)
+        part = text[low : high + 1]
+        ends = np.flatnonzero(part[1:] != part[:-1])
+        out[low : high] = rising
+        if len(ends):
+            out[low : low + ends[-1] + 1] = np.repeat(part[ends] < part[ends + 1], np.diff(ends, prepend=-1))
+        rising, high = bool(out[low]), low
     return out
 
 
@@ -233,7 +240,8 @@ def suffixes_down(text: np.ndarray, depth: int, folder: str, held: int = HELD) -
     if not len(text):
         return
     rises = _rises(text)
-    minima = np.flatnonzero(rises[1:] & ~rises[:-1]) + 1
+    kind = np.int32 if len(text) < 2**31 else np.int64
+    minima = (np.flatnonzero(rises[1:] & ~rises[:-1]) + 1).astype(kind)
     if len(minima) < 2:
         yield from _sorted_down(text, rises, minima, np.zeros(len(minima), np.int64), depth, folder, held)
         return
@@ -242,9 +250,9 @@ def suffixes_down(text: np.ndarray, depth: int, folder: str, held: int = HELD) -
     rough = minima[np.argsort(text[minima], kind="stable")]
     pieces = np.concatenate([rows[is_minimum[rows[:, 0]], 0] for rows in _sorted_down(
         text, rises, rough, np.zeros(len(rough), np.int64), 0, folder, held)])[::-1]
-    number = np.zeros(len(text), np.int64)
+    number = np.zeros(len(text), kind)
     number[minima] = np.arange(len(minima))
-    length = np.append(np.diff(minima) + 1, len(text) - minima[-1] + 1)
+    length = np.append(np.diff(minima) + 1, len(text) - minima[-1] + 1).astype(kind)
     a, b = pieces[:-1], pieces[1:]
     size = length[number[b]]
     alike = (length[number[a]] == size) & (a != minima[-1]) & (b != minima[-1])
@@ -257,6 +265,7 @@ def suffixes_down(text: np.ndarray, depth: int, folder: str, held: int = HELD) -
         live = live[same & (size[live] > k)]
     names = np.empty(len(minima), np.int64)
     names[number[pieces]] = np.concatenate(([0], np.cumsum(~alike)))
+    del number, is_minimum, pieces, rough, length, a, b, size, alike
     if len(names) <= held:
         order, common = _order_in_memory(names, depth // 2 + 1)  # minima lie two characters apart at least
     else:
