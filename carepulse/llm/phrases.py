@@ -107,8 +107,10 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10, id_col: s
     joined = rows.join(starts, F.col("doc").eqNullSafe(F.col("id")) & (F.col("doc_print") == F.col("print")), "left")
     read = joined.select("doc", "starts", F.coalesce(F.size(F.regexp_extract_all("t", F.lit(ANY_CASE_WORD), F.lit(0))), F.lit(0)).alias("n"),
                          F.when(F.col("starts").isNotNull(), words_of(F.col("t"))).alias("w"))
-    exact = read.select("doc", "n", F.sort_array(F.filter("starts", lambda s: F.slice(
-        "w", s["start"] + 1, F.size(s["phrase"])) == s["phrase"])).alias("hits"))
+    exact = read.select("doc", "n", F.sort_array(F.get(F.transform(
+        F.array("w"),  # a name for the words inside the filter, so that they are split once for all starts
+        lambda w: F.filter("starts", lambda s: F.slice(w, s["start"] + 1, F.size(s["phrase"])) == s["phrase"]),
+    ), F.lit(0))).alias("hits"))
     covered = F.aggregate(
         "hits", F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")),
         lambda done, hit: F.struct(
