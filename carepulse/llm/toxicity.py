@@ -106,28 +106,35 @@ def train(docs: DataFrame, labels: DataFrame, most_positive: int = 6000, most_un
           id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Fit on the texts labelled 1 and on unlabelled ones.
 
-    Both samples are bounded (``most_positive``, ``most_unlabelled``) and
-    chosen by a hash of text and id, so a run can be repeated. The prior is the
-    share of 1 among labelled ids. An id with several labels counts as toxic if any says so.
+    Both samples are bounded: they take each id with such a chance that about
+    ``most_positive`` and ``most_unlabelled`` are expected. The chance goes by a
+    hash of the id, so a run can be repeated; a repeated id is taken once, a
+    null id never. The prior is the share of 1 among labelled ids. An id with
+    several labels counts as toxic if any says so.
     """
     judged = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(id_col).agg(
         F.max(label_col).alias("toxic_label"))
-    rows = docs.select(F.col(id_col), F.col(text_col).alias("text_value"))
-    known = rows.join(judged, id_col)
-    share = judged.join(docs.select(id_col).distinct(), id_col, "left_semi").agg(F.avg("toxic_label")).first()[0]
+    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text_value"))
+    known = judged.withColumnRenamed(id_col, "id").join(rows.select("id"), "id", "left_semi")
+    n_known, n_toxic = known.agg(F.count("*"), F.coalesce(F.sum(F.col("toxic_label").cast("long")), F.lit(0))).first()
+
+    def drawn(chosen: DataFrame, n: int, most: int) -> DataFrame:
+        return chosen.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(min(1.0, most / max(n, 1)) * (1 << 30)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([features(t.as_py()).tobytes() for t in batch.column(0)], pa.binary())], names=["marks"])
+            marks = pa.array([features(t.as_py()).tobytes() for t in batch.column(1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), marks], names=["id", "marks"])
+
+    schema = T.StructType([T.StructField("id", rows.schema["id"].dataType), T.StructField("marks", T.BinaryType())])
 
-    def sample(chosen: DataFrame, most: int) -> list[np.ndarray]:
-        order = F.xxhash64(id_col, "text_value")
-        rows = chosen.select("text_value", order.alias("o")).orderBy("o").limit(most).select("text_value")
-        return [np.frombuffer(row.marks, np.int32) for row in rows.mapInArrow(run, "marks binary").collect()]
+    def sample(chosen: DataFrame) -> list[np.ndarray]:
+        once = chosen.select("id", "text_value").mapInArrow(run, schema).groupBy("id").agg(F.min("marks").alias("marks"))
+        return [np.frombuffer(row.marks, np.int32) for row in once.orderBy("id").collect()]
 
-    return fit(sample(known.where("toxic_label = 1"), most_positive), sample(rows, most_unlabelled),
-               float(share or 0.0))
+    toxic = drawn(known.where("toxic_label = 1").select("id"), n_toxic, most_positive)
+    positive = rows.join(F.broadcast(toxic), "id", "left_semi")  # about ``most_positive`` ids
+    return fit(sample(positive), sample(drawn(rows, rows.count(), most_unlabelled)), n_toxic / max(n_known, 1))
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
