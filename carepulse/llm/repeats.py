@@ -165,7 +165,7 @@ def _shard_spans(length: int, held: int):
 
 
 def drop_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text",
-                 held: int = 4_000_000) -> DataFrame:
+                 held: int = 4_000_000, whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     All columns stay; ``kept`` (binary) has the remaining bytes, ``n_bytes``
@@ -173,7 +173,9 @@ def drop_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", tex
     occurrences go, whether in one text or two; they may overlap. Strings never
     cross rows. A null text counts as empty; equal rows remove each other.
     Columns of these names in the input are replaced. ``held`` bounds the
-    tuples that a shard's queues keep in memory.
+    tuples that a shard's queues keep in memory. A cut may fall inside a
+    character; ``whole_characters`` leaves its other bytes out of ``kept`` too,
+    which is then valid UTF-8.
     """
     spark = docs.sparkSession
     added = ("kept", "n_bytes", "n_removed", "n_spans")
@@ -227,6 +229,8 @@ def drop_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", tex
                     removed += max(0, end - reach)
                     reach = max(reach, end)
                 pieces.append(data[reach:])
+                if runs and whole_characters:
+                    pieces = [piece.decode(errors="ignore").encode() for piece in pieces]
                 for column, value in zip(out, (b"".join(pieces), len(data), removed, runs)):
                     column.append(value)
             yield pa.RecordBatch.from_arrays(

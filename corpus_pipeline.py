@@ -35,9 +35,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages of 400 bytes and more that occur twice; a document of nothing else goes."""
-    text = F.when(F.col("n_removed") > 0, F.decode(F.col("kept"), "UTF-8")).otherwise(F.col("text"))
-    cut = repeats.drop_repeats(docs, length=400).where("n_removed = 0 OR n_removed < n_bytes").withColumn("text", text)
-    return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
+    left = repeats.drop_repeats(docs, length=400, whole_characters=True).where("n_removed = 0 OR n_removed < n_bytes")
+    return left.withColumn("text", text).withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(
         F.col("n_chars"))).select(*docs.columns)
 
 
