@@ -25,8 +25,8 @@ from pyspark.sql import types as T
 # How byte-level vocabularies split a text into pieces before merging; letters come first as the most frequent.
 SPLIT = r""" ?\p{L}++|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}++| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MOST_STATES = 150_000
-MOST_PAIRS = 500_000
-MOST_PIECES = 400_000
+MOST_PAIRS = 200_000
+MOST_PIECES = 100_000
 CHUNK = 65_536
 _BYTES = [bytes((b,)) for b in range(256)]
 
@@ -66,10 +66,13 @@ class Transducer:
         self.longer = {token[:i] for token in ranks for i in range(1, len(token))}
         self.neighbours: dict = {}
         self.halves = _Halves(ranks)
+        self.states: dict = {}
         self._restart()
 
     def _restart(self) -> None:
-        """Forget all states; they are built again as pieces need them."""
+        """Forget all states; they are built again as pieces need them. States that lead back to each other are parted first."""
+        for state in self.states.values():
+            state.clear()
         self.start = _State(-1, (((), b""),))
         self.states = {(self.start.last, self.start.open): self.start}
 
@@ -182,7 +185,7 @@ class Pieces(dict):
 
 @lru_cache(maxsize=2)
 def _pieces(table: bytes) -> Pieces:
-    """One transducer for a worker process. Its many small objects hold no cycles, so searching them for any is off."""
+    """One transducer for a worker process. It parts its cycles itself, so searching its many small objects for any is off."""
     gc.disable()
     return Pieces(Transducer(parse_ranks(table)))
 

@@ -23,7 +23,7 @@ SPACE = 1 << 20
 _WORDS = re.compile(r"[^\W\d_]+").findall
 
 
-@lru_cache(maxsize=200_000)
+@lru_cache(maxsize=50_000)
 def _marks(word: str) -> tuple[int, ...]:
     """Hashed features of a word: itself and its first four, five and six letters, which inflection keeps."""
     kinds = {f"={word}", *(f"{word[:n]}" for n in (4, 5, 6) if len(word) >= n)}
