@@ -7,6 +7,8 @@ guarded so a zero or NULL denominator gives NULL instead of an ANSI error.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,8 +30,16 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def percent(part: Column, whole: Column) -> Column:
-    """100 * part / whole rounded to 2 places; NULL when whole is NULL or 0."""
-    return money(ratio(as_decimal(part, 38, 2) * F.lit(100), whole))
+    """100 * part / whole rounded once to 2 places; NULL when whole is NULL or 0.
+
+    Amounts are counted in cents and divided as integers, half away from zero,
+    since a decimal quotient is itself rounded before its last places.
+    """
+    cents = lambda amount: F.abs(amount.cast("decimal(26,2)") * 100).cast("decimal(28,0)")
+    divisor = F.nullif(cents(whole), F.lit(0))
+    hundredths = F.call_function("div", cents(part) * 20_000 + divisor, divisor * 2).cast("decimal(20,0)")
+    sign = (F.signum(part) * F.signum(whole)).cast("decimal(1,0)")
+    return (hundredths * sign * F.lit(Decimal("0.01"))).cast(REPORT_MONEY)
 
 
 def count_percent(count: Column, total: Column) -> Column:

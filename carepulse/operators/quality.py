@@ -9,6 +9,8 @@ every condition in one aggregate; only the uniqueness check needs a second pass
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -367,3 +369,23 @@ def constraint_violations(tables) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.orderBy("_order").drop("_order")
+
+
+def violating_rows(df: DataFrame, table: str) -> DataFrame:
+    """``input_count`` and ``violating_count`` of one table: rows that break at least one declared constraint.
+
+    Rows are first counted per normalized id, which Spark combines map-side, so
+    an id with very many rows costs no more than any other.
+    """
+    missing = [F.col(c).isNull() for c in schemas.REQUIRED[table]]
+    malformed = [F.col(c).isNotNull() & ~is_uuid(F.col(c)) for c in schemas.UUID_COLUMNS[table]]
+    bad = reduce(lambda a, b: a | b, missing + malformed)
+    per_id = df.groupBy(uuid_key(F.col("id")).alias("_id")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(bad).alias("_bad"))
+    repeated = F.col("_id").isNotNull() & (F.col("_rows") > 1)
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+    return per_id.agg(
+        F.lit(table).alias("table_name"),
+        total(F.col("_rows")).alias("input_count"),
+        total(F.when(repeated, F.col("_rows")).otherwise(F.col("_bad"))).alias("violating_count"),
+    )

@@ -12,7 +12,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.operators import approx, kpis, model, profiles, quality, reconcile, status
+from carepulse.operators import approx, kpis, model, profiles, quality, reconcile, services, status
 from carepulse.sources.tables import read_table, read_tables
 
 # Parameters of the parameterized checks when none are given.
@@ -297,3 +297,9 @@ def expected_claim_cost_model(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     frame = costmodel.features(t.encounters, t.patients, t.payers)
     return costmodel.score(costmodel.fit(frame), frame)
+
+
+def encounter_service_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim cost of every encounter against the procedures, medications and immunizations given in it."""
+    given = {kind: read_table(spark, folder, f"{kind}s") for kind in services.SERVICE_COSTS}
+    return services.encounter_service_costs(_encounters(spark, folder), given)

@@ -13,6 +13,7 @@ validation of the fields are built-in column expressions applied afterwards.
 from __future__ import annotations
 
 import csv
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -91,7 +92,9 @@ def split_records(content: str) -> Iterator[tuple[int, list[str | None] | None,
     are skipped; records are numbered from 1 among the rest. An unquoted empty
     field is ``None``, a quoted empty field ``''``. A record the tokenizer
     cannot read gives ``None`` fields, which the load rejects as malformed.
+    Fields may have any length.
     """
+    csv.field_size_limit(sys.maxsize)
     if content.startswith("\ufeff"):
         content = content[1:]
     consumed: list[str] = []

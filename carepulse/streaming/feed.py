@@ -312,11 +312,13 @@ def stream_late_arrivals(
 def daily_volume_stream(deliveries_stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Encounter counts per UTC start day, final once the watermark passes the day.
 
-    Accepted records of every delivery in the stream are counted; a record whose
+    Accepted records of the first delivery of each file are counted, later
+    deliveries of its name are repeats; a record whose
     start lies behind the watermark (latest start seen minus ``lateness``) when
     it arrives is dropped, which is the point of a bounded-lateness feed.
     """
-    records = loads.accepted(deliveries.records(deliveries_stream.where(F.col("file_kind") == "encounters")), "encounters")
+    first = deliveries_stream.where(F.col("file_kind") == "encounters").dropDuplicates(["file_name"])
+    records = loads.accepted(deliveries.records(first), "encounters")
     return (
         records.where(F.col("start_time").isNotNull())
         .withWatermark("start_time", lateness)
