@@ -60,7 +60,10 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     """
     if not positive or not unlabelled:
         return ToxicityModel({}, -10.0)
-    p, u = (np.bincount(np.concatenate(rows), minlength=SPACE) for rows in (positive, unlabelled))
+    p, u = np.zeros(SPACE), np.zeros(SPACE)
+    for counts, rows in ((p, positive), (u, unlabelled)):
+        for row in rows:  # one text at a time, as joined they would take several times their size
+            counts[row] += 1
     p_share, u_share = p / len(positive), u / len(unlabelled)
     surplus = (p_share - u_share) / np.sqrt((u_share + 1 / len(unlabelled)) / len(positive))
     ranked = np.argsort(-surplus, kind="stable")[:kept_features]
@@ -69,9 +72,8 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     place[chosen] = np.arange(len(chosen))
 
     def matrix(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        at = place[np.concatenate(rows)]
-        row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        return row[at >= 0], at[at >= 0]
+        found = [at[at >= 0] for at in (place[row] for row in rows)]
+        return np.repeat(np.arange(len(rows)), [len(at) for at in found]), np.concatenate(found)
 
     sets = {"p": (*matrix(positive), len(positive)), "u": (*matrix(unlabelled), len(unlabelled))}
     weights, bias = np.zeros(len(chosen)), 0.0
