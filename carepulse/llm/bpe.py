@@ -25,8 +25,8 @@ from pyspark.sql import types as T
 # How byte-level vocabularies split a text into pieces before merging; letters come first as the most frequent.
 SPLIT = r""" ?\p{L}++|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}++| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MOST_STATES = 150_000
-MOST_PAIRS = 200_000
-MOST_PIECES = 100_000
+MOST_PAIRS = 400_000
+MOST_PIECES = 200_000
 CHUNK = 65_536
 _BYTES = [bytes((b,)) for b in range(256)]
 
@@ -170,16 +170,20 @@ class _Halves(dict):
 
 
 class Pieces(dict):
-    """Packed ids of pieces met before."""
+    """Packed ids of pieces met before. Once full it starts anew, and takes over what is met again."""
 
     def __init__(self, transducer: Transducer):
         super().__init__()
-        self.transducer = transducer
+        self.transducer, self.older = transducer, {}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= MOST_PIECES:
+            self.older = dict(self)
             self.clear()
-        ids = self[piece] = np.array(self.transducer.encode(piece.encode()), "<u4").tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = np.array(self.transducer.encode(piece.encode()), "<u4").tobytes()
+        self[piece] = ids
         return ids
 
 
