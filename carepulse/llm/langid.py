@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,11 @@ class LanguageModel:
     def __init__(self, languages: list[str], tables: dict[int, dict[str, np.ndarray]]):
         self.languages, self.tables = languages, tables
 
+    @cached_property
+    def scored(self) -> _Known:
+        """Words scored so far, kept for all tasks of a worker process."""
+        return _Known(self)
+
     def word(self, word: str) -> np.ndarray:
         known = self.tables[0].get(word)
         if known is not None:
@@ -42,7 +48,7 @@ class LanguageModel:
             table = self.tables.get(n, {})
             found = [table[g] for g in letter_groups(word, n) if g in table]
             if found:
-                return np.mean(found, axis=0)
+                return sum(found) / len(found)
         return np.zeros(len(self.languages), np.float32)
 
 
@@ -110,7 +116,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
-        known = _Known(model)
+        known = model.scored
         for batch in batches:
             langs, scores = [], []
             for text in batch.column(1):
