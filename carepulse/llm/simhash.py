@@ -85,7 +85,7 @@ def _spanning_links(group: np.ndarray, max_bits: int) -> list[dict]:
         front, rest = [rest[0]], rest[1:]
         while front and len(rest):
             node = front.pop()
-            near = np.bitwise_count(rest ^ node) <= max_bits
+            near = np.bitwise_count((rest ^ node).view(np.uint64)) <= max_bits  # of signed numbers it counts the absolute value
             found, rest = rest[near], rest[~near]
             links += [{"a": int(node), "b": int(x)} for x in found]
             front += list(found)

@@ -118,6 +118,14 @@ def test_close_fingerprints_share_an_anchor(spark):
     assert rows.where("shared = 0").count() == 0
 
 
+def test_links_count_the_top_bit_like_any_other():
+    for others in range(4):
+        for places in combinations(range(63), others):
+            other = sum(1 << i for i in places) - 2**63
+            links = simhash._spanning_links(np.array([other, 0], np.int64), 2)
+            assert links == ([{"a": other, "b": 0}] if others < 2 else []), places
+
+
 def test_more_bits_than_the_anchors_cover_are_refused(spark, texts):
     with pytest.raises(ValueError):
         simhash.near_duplicates(frame(spark, texts), max_bits=3)
