@@ -49,6 +49,7 @@ class Windows:
 
     def __init__(self, data: bytes, length: int):
         keys, starts, marks, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        bits = np.uint64((BLOCK + length).bit_length())
         for low in range(0, len(data) - length + 1, BLOCK):
             size = min(len(data) - low, BLOCK + length - 1)
             part = np.frombuffer(data, np.uint8, size, low).astype(np.uint64) + np.uint64(1)
@@ -62,11 +63,12 @@ class Windows:
             mark = np.flatnonzero((part[:own] >> np.uint64(12)) % np.uint64(SPREAD) == 0)
             marks.append(part[mark] >> np.uint64(12) | np.uint64(1 << 52))
             places.append(mark + low)
-            # The low bits tell equal pieces in one window apart, so that each run belongs to one piece.
-            part = (part & ~np.uint64(4095)) | (np.arange(low, low + len(part), dtype=np.uint64) & np.uint64(4095))
-            least = _least(part, length - PIECE + 1)
+            # The low bits rank equal pieces by place, so a window's least piece is its leftmost one. Equal windows
+            # that overlap thus have pieces of their own, and never share a run.
+            ranked = (part >> bits << bits) | np.arange(len(part), dtype=np.uint64)
+            least = _least(ranked, length - PIECE + 1)
             new = np.concatenate(([0], np.flatnonzero(np.diff(least)) + 1))
-            keys.append(least[new] >> np.uint64(12))
+            keys.append(part[(least[new] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)] >> np.uint64(12))
             starts.append(new + low)
         self.length = length
         self.key, self.first = np.concatenate(keys).astype(np.int64), np.concatenate(starts)

@@ -60,6 +60,14 @@ def test_every_repeated_passage_goes(spark, texts, held):
     assert {"key", "n", "row"} < set(found.columns)
 
 
+@pytest.mark.parametrize("phrase", ["-", "=-", "all rights reserved. "])
+def test_passages_that_repeat_only_by_overlapping_themselves_go(spark, phrase):
+    texts = [(1, prose(20, 1200).encode()[:3900].decode(errors="ignore") + (phrase * 450)[:450] + prose(21, 40))]
+    found = repeats.drop_repeats(frame(spark, texts), length=400).first()
+    assert (bytes(found.kept), found.n_bytes, found.n_removed, found.n_spans) == next(removed_bytes(texts, 400))
+    assert found.n_removed >= 450
+
+
 def test_cuts_inside_characters_leave_valid_text(spark, texts):
     left = repeats.drop_repeats(frame(spark, texts), length=60, whole_characters=True)
     assert all(bytes(r.kept).decode() is not None for r in left.select("kept").collect())
