@@ -1,8 +1,9 @@
 """Scores texts with a class-based bigram model.
 
 Exchange clustering puts each frequent word into the class under which its
-neighbours are likeliest. A text's probability is that of its sequence of
-classes times that of each word within its class, both smoothed.
+neighbours are likeliest. Every other word of the training texts then joins a
+class by the same measure, chosen in the tasks. A text's probability is that of
+its sequence of classes times that of each word within its class.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,46 +23,45 @@ from pyspark.sql import types as T
 from carepulse.llm.counting import count_items
 from carepulse.session import work_dir
 
-# Shares of all tokens from which a word is clustered, or its count is sent to
-# every task; so there are never more than this many such words.
-MOST_CLUSTERED = 20_000
+# Shares of all tokens from which a word takes part in the exchange, or is sent
+# to every task; so there are never more than this many such words.
+MOST_EXCHANGED = 20_000
 MOST_SENT = 500_000
+# Words and occurrences that a task gathers before it passes its sums on.
+MOST_HELD = 200_000
+MOST_PENDING = 1_000_000
 
 
 @dataclass
 class ClassModel:
-    """Counts of the frequent words, their classes and the class transitions.
+    """Counts and classes of the frequent words, sizes of the classes and their transitions.
 
-    Classes ``k`` and ``k + 1`` are open words (all not clustered) and text
-    ends. ``classes`` holds the class of each clustered word, then these two.
+    Classes ``k`` and ``k + 1`` are words without a class and text ends.
+    ``classes`` holds the class of each frequent word, then these two.
     """
 
     words: dict[bytes, int]
     counts: np.ndarray
     classes: np.ndarray
+    sizes: np.ndarray
     follows: np.ndarray
     tokens: int
     types: int
     texts: int
 
-    @property
-    def clustered(self) -> int:
-        return len(self.classes) - 2
-
     def numbers(self, text: bytes | None) -> tuple[np.ndarray, list[bytes]]:
-        """Word numbers of a text (-1: not sent) and its words."""
+        """Word numbers of a text (-1: not among the frequent) and its words."""
         words = (text or b"").lower().split()
         return np.fromiter((self.words.get(w, -1) for w in words), np.int64, len(words)), words
 
     def slots(self, numbers: np.ndarray) -> np.ndarray:
         """Places in ``classes``, with the text end before and after."""
-        inside = np.where((numbers < 0) | (numbers >= self.clustered), self.clustered, numbers)
-        end = self.clustered + 1
-        return np.concatenate(([end], inside, [end]))
+        end = len(self.classes) - 1
+        return np.concatenate(([end], np.where(numbers < 0, end - 1, numbers), [end]))
 
 
 def _neighbours(docs: DataFrame, model: ClassModel) -> np.ndarray:
-    """For each clustered word, open words and ends: how often each class stands before and after."""
+    """For each frequent word, all others and ends: how often each class stands before and after."""
     sent, k, size = docs.sparkSession.sparkContext.broadcast(model), int(model.classes.max()) + 1, len(model.classes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,23 +88,138 @@ def _neighbours(docs: DataFrame, model: ClassModel) -> np.ndarray:
     return table
 
 
-def _exchange(classes: np.ndarray, around: np.ndarray, counts: np.ndarray, sweep: int) -> np.ndarray:
-    """Move every second word to its likeliest class, given where all others are."""
-    k, free = around.shape[1] // 2, around.shape[1] // 2 - 2
+def _transitions(classes: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """Log probability of each class after each other."""
+    k = around.shape[1] // 2
     follows = np.zeros((k, k))
     np.add.at(follows, classes, around[:, k:])
-    after = np.log((follows + 0.1) / (follows.sum(1, keepdims=True) + 0.1 * k))
-    size = np.bincount(classes[:-2], counts, k)[:free]
-    gain = around[:-2, :k] @ after[:, :free] + around[:-2, k:] @ after[:free].T
-    gain -= counts[:, None] * np.log(size[None, :] + np.where(classes[:-2, None] == np.arange(free), 0, counts[:, None]) + 1e-9)
+    return np.log((follows + 0.1) / (follows.sum(1, keepdims=True) + 0.1 * k))
+
+
+def _likeliest(around: np.ndarray, counts: np.ndarray, classes: np.ndarray, after: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The class under which each word and its neighbours are likeliest, given where all others are."""
+    k, free = len(after), len(after) - 2
+    gain = around[:, :k] @ after[:, :free] + around[:, k:] @ after[:free].T
+    gain -= counts[:, None] * np.log(size[None, :] + np.where(classes[:, None] == np.arange(free), 0, counts[:, None]) + 1e-9)
+    return gain.argmax(1)
+
+
+def _exchange(classes: np.ndarray, around: np.ndarray, counts: np.ndarray, sweep: int) -> np.ndarray:
+    """Move every second word to its likeliest class."""
+    k = around.shape[1] // 2
+    best = _likeliest(around[:-2], counts, classes[:-2], _transitions(classes, around), np.bincount(classes[:-2], counts, k)[: k - 2])
     moved = classes.copy()
     turn = np.arange(len(classes) - 2) % 2 == sweep % 2
-    moved[:-2][turn] = gain.argmax(1)[turn]
+    moved[:-2][turn] = best[turn]
     return moved
 
 
+def _join_classes(docs: DataFrame, model: ClassModel, around: np.ndarray) -> DataFrame:
+    """``item``, ``n`` and likeliest ``class`` of every word that took no part in the exchange."""
+    k = around.shape[1] // 2
+    after, size = _transitions(model.classes, around), np.bincount(model.classes[:-2], model.counts, k)[: k - 2]
+    sent, columns = docs.sparkSession.sparkContext.broadcast(model), [f"n{c}" for c in range(2 * k)]
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, held, cells, pending = sent.value, {}, [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                numbers, words = model.numbers(text.as_py())
+                path, rare = model.classes[model.slots(numbers)], np.flatnonzero(numbers < 0)
+                rows = np.fromiter((held.setdefault(words[i], len(held)) for i in rare.tolist()), np.int64, len(rare)) * 2 * k
+                cells += [rows + path[rare], rows + k + path[rare + 2]]
+                pending += len(rare)
+                if len(held) >= MOST_HELD or pending >= MOST_PENDING:
+                    yield from packed(held, cells)
+                    held, cells, pending = {}, [], 0
+        if held:
+            yield from packed(held, cells)
+
+    def packed(held: dict[bytes, int], cells: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        table = np.bincount(np.concatenate(cells), minlength=len(held) * 2 * k).reshape(-1, 2 * k)
+        words = list(held)
+        for i in range(0, len(words), 20_000):
+            part = np.ascontiguousarray(table[i : i + 20_000].T)
+            yield pa.RecordBatch.from_arrays([pa.array(words[i : i + 20_000], pa.string()), *map(pa.array, part)], names=["item", *columns])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = np.column_stack([batch.column(i + 1).to_numpy() for i in range(2 * k)]).astype(float)
+            n = table[:, :k].sum(1)
+            best = _likeliest(table, n, np.full(len(n), k - 2), after, size)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n.astype(np.int64)), pa.array(best)], names=["item", "n", "class"])
+
+    sums = docs.select("text").mapInArrow(gather, ", ".join(["item string", *(f"{c} bigint" for c in columns)])).groupBy("item").agg(
+        *(F.sum(c).alias(c) for c in columns))
+    return sums.mapInArrow(choose, "item string, n bigint, class bigint")
+
+
+def _paths(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
+    """The classes along every text (``id``, ``text``), ends included, as packed numbers.
+
+    Rare words stand as words without a class in ``path``; ``found`` has the
+    place, count and class of those that the training texts hold. ``base`` and
+    ``inside`` sum the logarithms of the frequent words' counts and shares.
+    """
+    spark, sent = docs.sparkSession, docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = sent.value
+        base = np.log10(np.append(model.counts, 0) + 1.0)  # the last stands for rare words
+        inside = np.append(np.log10(model.counts / model.sizes[model.classes[:-2]]), 0.0)
+        types = (pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.string()))
+        for batch in (whole.slice(i, 500) for whole in batches for i in range(0, whole.num_rows, 500)):
+            out: list[list] = [[] for _ in types]
+            for text in batch.column(2):
+                numbers, words = model.numbers(text.as_py())
+                rare = np.flatnonzero(numbers < 0)
+                values = (len(words) + 1, base[numbers].sum(), inside[numbers].sum(),
+                          model.classes[model.slots(numbers)].astype("<u2").tobytes(), rare + 1, [words[i] for i in rare.tolist()])
+                for column, value in zip(out, values):
+                    column.append(value)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), *(pa.array(c, t) for c, t in zip(out, types))],
+                names=["row", "id", "n_tokens", "base", "inside", "path", "places", "items"])
+
+    schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("id", docs.schema["id"].dataType), *T._parse_datatype_string(
+        "n_tokens bigint, base double, inside double, path binary, places array<int>, items array<string>").fields])
+    path = work_dir(spark, "text-classes")
+    docs.select(F.monotonically_increasing_id().alias("row"), "id", "text").mapInArrow(run, schema).write.parquet(path)
+    texts = spark.read.parquet(path)
+    found = texts.select("row", F.explode(F.arrays_zip("places", "items")).alias("rare")).select(
+        "row", F.col("rare.places").alias("place"), F.col("rare.items").alias("item")).join(counts, "item").groupBy("row").agg(
+        F.collect_list("place").alias("places"), F.collect_list("n").alias("counts"), F.collect_list("class").alias("classes"))
+    return texts.drop("places", "items").join(found, "row", "left").select(
+        "id", "n_tokens", "base", "inside", "path", "places", "counts", "classes")
+
+
+def _filled(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Of each text the whole path, and the counts and classes of its rare words."""
+    for path, *found in zip(*(batch.column(c) for c in ("path", "places", "counts", "classes"))):
+        places, counts, classes = (np.zeros(0, np.int64) if x.values is None else x.values.to_numpy() for x in found)
+        whole = np.frombuffer(path.as_py(), "<u2").astype(np.int64)
+        whole[places] = classes
+        yield whole, counts, classes
+
+
+def _follows(paths: DataFrame, k: int) -> np.ndarray:
+    """How often each class stands after each other."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(k * k, np.int64)
+        for batch in batches:
+            for path, _, _ in _filled(batch):
+                held += np.bincount(path[:-1] * k + path[1:], minlength=k * k)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(k * k)), pa.array(held)], names=["cell", "n"])
+
+    table = np.zeros(k * k)
+    for cell, n in paths.mapInArrow(run, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n")).collect():
+        table[cell] = n
+    return table.reshape(k, k)
+
+
 def train(docs: DataFrame, text_col: str = "text", classes: int = 16, sweeps: int = 4) -> tuple[ClassModel, DataFrame]:
-    """Learn from all rows; returns the model and the counts of all words (``item``, ``n``).
+    """Learn from all rows; returns the model and all words with count and class (``item``, ``n``, ``class``).
 
     Only words above a fixed share of all tokens reach the driver. An empty
     table gives a model without words.
@@ -113,24 +229,34 @@ def train(docs: DataFrame, text_col: str = "text", classes: int = 16, sweeps: in
         for text in batch.column(0):
             yield "", Counter((text.as_py() or b"").lower().split())
 
+    def frequent(counts: DataFrame, most: int) -> tuple[dict[bytes, int], np.ndarray, pd.DataFrame]:
+        often = counts.where(F.col("n") * most >= tokens).toPandas().sort_values(["n", "item"], ascending=[False, True])
+        return {w.encode(): i for i, w in enumerate(often["item"])}, often["n"].to_numpy(np.int64), often
+
+    spark, k = docs.sparkSession, classes + 2
     rows = docs.select(F.col(text_col).cast("binary").alias("text"))
-    path = work_dir(docs.sparkSession, "word-counts")
+    path = work_dir(spark, "word-counts")
     count_items(rows, words).select("item", "n").write.parquet(path)
-    counts = docs.sparkSession.read.parquet(path)
+    counts = spark.read.parquet(path)
     texts = rows.count()
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens = total + texts
-    often = counts.where(F.col("n") * MOST_SENT >= tokens).toPandas().sort_values(["n", "item"], ascending=[False, True])
-    n = often["n"].to_numpy(np.int64)
-    clustered = int((n * MOST_CLUSTERED >= tokens).sum())
-    start = np.concatenate((np.arange(clustered) % classes, [classes, classes + 1])).astype(np.int64)
-    model = ClassModel({w.encode(): i for i, w in enumerate(often["item"])}, n, start, np.zeros(0), tokens,
-                       types + (texts > 0), texts)
+    numbers, n, often = frequent(counts, MOST_EXCHANGED)
+    start = np.concatenate((np.arange(len(n)) % classes, [classes, classes + 1])).astype(np.int64)
+    model = ClassModel(numbers, n, start, np.zeros(k), np.zeros((k, k)), tokens, types + (texts > 0), texts)
     for sweep in range(sweeps):
-        model.classes = _exchange(model.classes, _neighbours(rows, model), n[:clustered].astype(float), sweep)
-    around, k = _neighbours(rows, model), classes + 2
-    model.follows = np.zeros((k, k))
-    np.add.at(model.follows, model.classes, around[:, k:])
+        model.classes = _exchange(model.classes, _neighbours(rows, model), n.astype(float), sweep)
+
+    often["class"] = model.classes[:-2]
+    path = work_dir(spark, "word-classes")
+    _join_classes(rows, model, _neighbours(rows, model)).unionByName(
+        spark.createDataFrame(often, "item string, n bigint, class bigint")).write.parquet(path)
+    counts = spark.read.parquet(path)
+    for row in counts.groupBy("class").agg(F.sum("n").alias("n")).collect():
+        model.sizes[row["class"]] = row.n
+    model.words, model.counts, often = frequent(counts, MOST_SENT)
+    model.classes = np.concatenate((often["class"].to_numpy(np.int64), [classes, classes + 1]))
+    model.follows = _follows(_paths(rows.select(F.lit(0).alias("id"), "text"), model, counts), k)
     return model, counts
 
 
@@ -140,49 +266,28 @@ def score(docs: DataFrame, model: ClassModel, counts: DataFrame, id_col: str = "
     Returns the id, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``base_score`` (add-one unigrams), ``score`` (the class model) and
     ``perplexity``, one row per input row. A null text has only its end. Counts
-    of rare words are joined, those of frequent words are sent along.
+    and classes of rare words are joined, those of frequent words are sent
+    along. Words not seen in training share one class of their own.
     """
-    spark, sent = docs.sparkSession, docs.sparkSession.sparkContext.broadcast(model)
-    clustered = model.clustered
-    open_tokens = model.tokens - model.texts - int(model.counts[:clustered].sum())
-    open_types = model.types - (model.texts > 0) - clustered
-    base_log, open_log = math.log10(model.tokens + model.types + 1), math.log10(open_tokens + open_types + 1)
+    sent, unseen = docs.sparkSession.sparkContext.broadcast(model), len(model.follows) - 2
+    end, base_log = math.log10(model.texts + 1), math.log10(model.tokens + model.types + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
-        k = len(model.follows)
-        steps = np.log10((model.follows + 1) / (model.follows.sum(1, keepdims=True) + k))
-        base = np.log10(np.append(model.counts, 0) + 1.0)  # the last stands for words not sent
-        size = np.bincount(model.classes[:-2], model.counts[:clustered], k)
-        emit = base.copy()
-        emit[:clustered] = np.log10(model.counts[:clustered] / size[model.classes[:-2]])
-        emit[clustered:] -= open_log
+        steps = np.log10((model.follows + 1) / (model.follows.sum(1, keepdims=True) + len(model.follows)))
         for batch in batches:
-            out: list[list] = [[], [], [], [], []]
-            for text in batch.column(2):
-                numbers, words = model.numbers(text.as_py())
-                path = model.classes[model.slots(numbers)]
-                rare = np.flatnonzero(numbers < 0)
-                values = (len(words) + 1, len(words) - len(rare) + (model.texts > 0),
-                          base[numbers].sum() + math.log10(model.texts + 1) - base_log * (len(words) + 1),
-                          emit[numbers].sum() + steps[path[:-1], path[1:]].sum(), [words[i] for i in rare])
-                for column, value in zip(out, values):
-                    column.append(value)
+            n_tokens, base, inside = (batch.column(c).to_numpy() for c in ("n_tokens", "base", "inside"))
+            known, more, total = np.zeros(len(base), np.int64), np.zeros(len(base)), np.zeros(len(base))
+            for i, (path, counts, classes) in enumerate(_filled(batch)):
+                known[i] = len(path) - 1 - (path == unseen).sum() - (model.texts == 0)
+                more[i] = np.log10(counts + 1.0).sum()
+                total[i] = np.log10(counts / model.sizes[classes]).sum() + steps[path[:-1], path[1:]].sum()
+            total += inside
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *(pa.array(c, t) for c, t in zip(out, (
-                    pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.string()))))],
-                names=["row", "id", "n_tokens", "known", "base", "total", "rare"])
-
-    schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("id", docs.schema[id_col].dataType),
-                           *T._parse_datatype_string("n_tokens bigint, known bigint, base double, total double, rare array<string>").fields])
-    path = work_dir(spark, "text-scores")
-    docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                F.col(text_col).cast("binary").alias("text")).mapInArrow(run, schema).write.parquet(path)
-    scored = spark.read.parquet(path)
-    rare = scored.select("row", F.explode("rare").alias("item")).join(counts, "item").groupBy("row").agg(
-        F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count("*").alias("found"))
-    more, found = F.coalesce("more", F.lit(0.0)), F.coalesce("found", F.lit(0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("known") + found).alias("n_known"),
-        (F.col("base") + more).alias("base_score"), (F.col("total") + more).alias("score"),
-        F.pow(F.lit(10.0), -(F.col("total") + more) / F.col("n_tokens")).alias("perplexity"))
+                [batch.column("id"), *map(pa.array, (n_tokens, known, base + more + end - base_log * n_tokens, total, 10 ** (-total / n_tokens)))],
+                names=[id_col, "n_tokens", "n_known", "base_score", "score", "perplexity"])
+
+    schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), *T._parse_datatype_string(
+        "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double").fields])
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    return _paths(texts, model, counts).mapInArrow(run, schema)

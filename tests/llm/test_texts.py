@@ -153,6 +153,25 @@ def test_class_model_counts_and_scores(spark):
     assert classlm.score(frame(spark, fresh), nothing, none).where("n_known = 0").count() == len(fresh)
 
 
+def test_rare_words_join_the_class_of_words_used_alike(spark, monkeypatch):
+    monkeypatch.setattr(classlm, "MOST_EXCHANGED", 20)
+    monkeypatch.setattr(classlm, "MOST_SENT", 40)
+    texts = [f"the {noun} will {verb}" for noun in ("cat", "dog") for verb in ("run", "sit")] * 50
+    texts += [f"the noun{i} will verb{i}" for i in range(20)]
+    model, counts = classlm.train(frame(spark, texts), classes=4)
+    found = {r.item: (r["class"], r.n) for r in counts.collect()}
+    assert {w: n for w, (_, n) in found.items()} == Counter(w for t in texts for w in t.split())
+    assert {found[f"noun{i}"][0] for i in range(20)} == {found["cat"][0]} != {found["run"][0]}
+    assert {found[f"verb{i}"][0] for i in range(20)} == {found["run"][0]}
+    follows = Counter()
+    for text in texts:
+        path = [5, *(found[w][0] for w in text.split()), 5]
+        follows.update(zip(path, path[1:]))
+    assert {(a, b): n for (a, b), n in np.ndenumerate(model.follows) if n} == follows
+    alike = {r.doc_id: r.score for r in classlm.score(frame(spark, ["the noun1 will verb2", "the verb2 will noun1"]), model, counts).collect()}
+    assert alike[0] > alike[1] + 2
+
+
 def test_class_model_beats_single_word_counts_on_held_out_texts(spark):
     sums = jobs.model_scores_of_documents(spark, sample("sf0.01")).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert sums[0] > sums[1]
