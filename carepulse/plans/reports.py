@@ -12,7 +12,9 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.operators import approx, kpis, model, profiles, quality, reconcile, services, status
+from carepulse.operators import (
+    approx, diagnoses, kpis, medications, model, profiles, quality, readmissions, reconcile, services, status,
+)
 from carepulse.sources.tables import read_table, read_tables
 
 # Parameters of the parameterized checks when none are given.
@@ -303,3 +305,18 @@ def encounter_service_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Claim cost of every encounter against the procedures, medications and immunizations given in it."""
     given = {kind: read_table(spark, folder, f"{kind}s") for kind in services.SERVICE_COSTS}
     return services.encounter_service_costs(_encounters(spark, folder), given)
+
+
+# Patients over time.
+
+
+def inpatient_readmissions(spark: SparkSession, folder: str) -> DataFrame:
+    return readmissions.inpatient_readmissions(_encounters(spark, folder))
+
+
+def patient_medication_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return medications.patient_medication_overlap(read_table(spark, folder, "medications"))
+
+
+def diagnosis_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnoses.diagnosis_cooccurrence(read_table(spark, folder, "claims"))

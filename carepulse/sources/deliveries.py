@@ -124,6 +124,15 @@ def split_records(content: str) -> Iterator[tuple[int, list[str | None] | None,
         yield number, fields, _strip_line_end("".join(consumed))
 
 
+def record_fields(raw: str) -> list[str | None] | None:
+    """Fields of one record's text, by the rules of ``split_records``; None if it cannot be read."""
+    csv.field_size_limit(sys.maxsize)
+    try:
+        return next(csv.reader(_lines(raw), quoting=csv.QUOTE_NOTNULL), [])
+    except csv.Error:
+        return None
+
+
 def _split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     out: list[tuple] = []
     for batch in batches:

@@ -17,7 +17,7 @@ import pytest
 
 from carepulse.session import build_session
 
-TABLES = ("encounters", "patients", "organizations", "payers", "source_files", "procedures", "medications", "immunizations")
+TABLES = ("encounters", "patients", "organizations", "payers", "source_files", "procedures", "medications", "immunizations", "claims")
 
 
 def data_root() -> Path:
