@@ -7,11 +7,14 @@ document, page or conversation.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm import bpe, classlm, langid, phrases, quality, repeats, simhash, toxicity, urls
+from carepulse.llm import (
+    bpe, classlm, langid, multiindex, phrases, quality, repeats, resampling, simhash, toxicity, urls, vectorcodes,
+)
 from carepulse.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -95,3 +98,23 @@ def repeats_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return repeats.drop_repeats(docs, length=400).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def neighbours_of_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors by cosine for every fiftieth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    return multiindex.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def codes_of_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen-byte code and error of every vector, the error of all vectors with its label, and a digest of the codebooks."""
+    coded, books = vectorcodes.compress(read_table(spark, folder, "embeddings"), parts=16, entries=64, rounds=2, scale=256)
+    rows = coded.select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error")
+    by_label = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return rows.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents of 20 words and more, drawn by likeness to the benchmark texts."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), percent=25, least_words=20, seed="7")
