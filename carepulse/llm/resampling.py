@@ -49,7 +49,8 @@ class Head:
         self.sums = np.array([crc32(word) for word in words], np.int64)
         self.states = np.array([crc32(word + b" ") for word in words], np.int64)
         often = words[:MOST_PAIRED]
-        self.pairs = np.array([[crc32(b, a) % BUCKETS for b in often] for a in self.states[: len(often)].tolist()], np.int64).reshape(len(often), -1)
+        pairs = [crc32(b, a) % BUCKETS for a in self.states[: len(often)].tolist() for b in often]
+        self.pairs = np.array(pairs, np.int64).reshape(len(often), len(often))
 
     def buckets(self, words: list[bytes]) -> np.ndarray:
         """Buckets of all words, then of all pairs of neighbours."""
