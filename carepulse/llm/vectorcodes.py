@@ -38,7 +38,7 @@ class Bounds:
 
 
 def _squares(values: np.ndarray, entries: np.ndarray) -> np.ndarray:
-    return sum((values[..., None, c] - entries[..., c]) ** 2 for c in range(values.shape[-1]))
+    return sum((values[:, c, None] - entries[:, c]) ** 2 for c in range(values.shape[1]))
 
 
 def _root(squares: np.ndarray, up: bool = False) -> np.ndarray:
@@ -64,7 +64,7 @@ def measure_some(values: np.ndarray, entries: np.ndarray, moved: np.ndarray, old
     lower = np.maximum(old.lower - moved[old.near], 0)
     outer = np.minimum(np.maximum(old.outer - moved.max(), 0), lower[:, kept:].min(1, initial=FAR))
     near, lower = old.near[:, :kept], lower[:, :kept]
-    now = _squares(values[:, None, :], entries[near[:, :1]])[:, 0, 0]
+    now = ((values - entries[near[:, 0]]) ** 2).sum(1)
     # The least bound from each place on. Entries from the first place on where it exceeds the present distance are ruled out.
     rest = np.minimum.accumulate(np.column_stack((lower, outer))[:, ::-1], axis=1)[:, ::-1]
     open_ = rest**2 <= now[:, None]
