@@ -1,19 +1,17 @@
 """Byte-level BPE encoding and decoding with a lazily built finite-state transducer.
 
 A rank table fixes how the bytes of a word merge into tokens. The transducer
-reads a word byte by byte and keeps every token that may still be under way,
-each with the tokens before it. Once all of these agree on a token it is
-emitted, at most one longest token behind the input. Transitions are worked
-out when first needed and kept, so frequent letters cost one lookup each.
+reads a word byte by byte and keeps every token that may still be under way.
+Tokens before the place where all of these agree are settled and are emitted, a
+bounded number of bytes behind the input. Transitions are worked out when first
+needed and kept while a task runs, so frequent letters cost one lookup each.
 """
 
 from __future__ import annotations
 
 import base64
 import codecs
-import gc
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +25,7 @@ SPLIT = r""" ?\p{L}++|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}++| ?[^\s\p{L}\p{N}]+|\s+(?
 MOST_STATES = 150_000
 MOST_PAIRS = 400_000
 MOST_PIECES = 200_000
+LOOKAHEAD = 4096
 CHUNK = 65_536
 _BYTES = [bytes((b,)) for b in range(256)]
 
@@ -37,24 +36,24 @@ def parse_ranks(table: bytes) -> dict[bytes, int]:
 
 
 class _State(dict):
-    """Known moves by byte: what each emits and the state after it.
+    """Known moves by byte: the token that ends there, and the state after it.
 
-    ``last`` is the token emitted last, ``open`` the alternatives since; the
-    last of them has no unfinished bytes.
+    ``open`` has an alternative for every place where a token may still be
+    under way: the last token before that place, and the bytes read since.
     """
 
-    __slots__ = ("last", "open")
+    __slots__ = ("open",)
 
-    def __init__(self, last: int, alternatives: tuple):
-        self.last, self.open = last, alternatives
+    def __init__(self, alternatives: tuple):
+        self.open = alternatives
 
 
 class Transducer:
     """Bytes of one piece in, token ids out.
 
-    An alternative is a pair: tokens not yet emitted, and the bytes read since.
     One token may follow another only if merging their joined bytes gives back
-    the two, which makes the encoding of every prefix unique.
+    the two, which makes the encoding of every prefix unique: it is known by its
+    last token. Of earlier tokens a state keeps only what can still matter.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -67,54 +66,63 @@ class Transducer:
         self.neighbours: dict = {}
         self.halves = _Halves(ranks)
         self.states: dict = {}
-        self._restart()
+        self.forget()
 
-    def _restart(self) -> None:
-        """Forget all states; they are built again as pieces need them. States that lead back to each other are parted first."""
+    def forget(self) -> None:
+        """Drop all states; they are built again as pieces need them. States that lead back to each other are parted first."""
         for state in self.states.values():
             state.clear()
-        self.start = _State(-1, (((), b""),))
-        self.states = {(self.start.last, self.start.open): self.start}
+        self.start = _State(((-1, b""),))
+        self.states = {self.start.open: self.start}
 
     def encode(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
         if len(self.states) >= MOST_STATES:
-            self._restart()
+            self.forget()
         out: list[int] = []
+        ends: list[int] = []  # the token that ends at each byte not yet emitted
         state = self.start
         for byte in piece:
-            emitted, state = state.get(byte) or self._move(state, byte)
-            if emitted:
-                out += emitted
-        out += state.open[-1][0]
+            end, state = state.get(byte) or self._move(state, byte)
+            ends.append(end)
+            if not len(ends) % LOOKAHEAD:
+                self._emit(ends, [len(ends) - len(read) for _, read in state.open], out)
+        self._emit(ends, [len(ends)], out)
         return out
 
-    def _move(self, state: _State, byte: int) -> tuple[tuple[int, ...], _State]:
-        """One transition: extend every alternative, close the one that ends in a token here, emit what all share."""
-        last, longer, ranks, letter = state.last, self.longer, self.ranks, _BYTES[byte]
+    def _emit(self, ends: list[int], places: list[int], out: list[int]) -> None:
+        """Move tokens from ``ends`` to ``out`` up to where the encodings of all ``places`` part."""
+        alive = set(places)
+        while len(alive) > 1:
+            last = max(alive)
+            alive.remove(last)
+            alive.add(last - len(self.tokens[ends[last - 1]]))
+        settled = place = alive.pop()
+        found = []
+        while place:
+            found.append(ends[place - 1])
+            place -= len(self.tokens[found[-1]])
+        out += reversed(found)
+        del ends[:settled]
+
+    def _move(self, state: _State, byte: int) -> tuple[int, _State]:
+        """One transition: extend every alternative, and find the one that ends in a token here."""
+        longer, ranks, letter = self.longer, self.ranks, _BYTES[byte]
         following, closed = [], None
-        for tokens, read in state.open:
+        for last, read in state.open:
             read += letter
             if read in longer:
-                following.append((tokens, read))
-            if closed is None and read in ranks:
-                rank = ranks[read]
-                if self._may_follow(tokens[-1] if tokens else last, rank):
-                    closed = (*tokens, rank)
-        agreed = len(closed)
-        for tokens, _ in following:
-            agreed = min(agreed, len(tokens))
-            while tokens[:agreed] != closed[:agreed]:
-                agreed -= 1
-        if agreed:
-            last, following = closed[agreed - 1], [(tokens[agreed:], read) for tokens, read in following]
-        key = last, (*following, (closed[agreed:], b""))
+                following.append((last, read))
+            if closed is None and read in ranks and self._may_follow(last, ranks[read]):
+                closed = ranks[read]
+        following.append((closed, b""))
+        key = tuple(following)
         after = self.states.get(key)
         if after is None:
-            after = self.states[key] = _State(*key)
-        move = state[byte] = (closed[:agreed], after)
+            after = self.states[key] = _State(key)
+        move = state[byte] = closed, after
         return move
 
     def _may_follow(self, left: int, right: int) -> bool:
@@ -187,13 +195,6 @@ class Pieces(dict):
         return ids
 
 
-@lru_cache(maxsize=2)
-def _pieces(table: bytes) -> Pieces:
-    """One transducer for a worker process. It parts its cycles itself, so searching its many small objects for any is off."""
-    gc.disable()
-    return Pieces(Transducer(parse_ranks(table)))
-
-
 def decode_stream(chunks: Iterable[Iterable[int]], tokens: dict[int, bytes]) -> Iterator[str]:
     """Text for chunks of ids as they arrive; a character cut by a chunk waits for its last byte."""
     decoder = codecs.getincrementaldecoder("utf-8")("replace")
@@ -219,12 +220,15 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     table = docs.sparkSession.sparkContext.broadcast(read_table(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, cut = _pieces(table.value), regex.compile(split).findall
+        transducer, cut = Transducer(parse_ranks(table.value)), regex.compile(split).findall
+        pieces = Pieces(transducer)
         for batch in batches:
-            ids = [b"".join(map(pieces.__getitem__, cut(text.as_py() or ""))) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()),
-            ], names=[id_col, "token_ids", "n_tokens"])
+            for some in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                ids = [b"".join(map(pieces.__getitem__, cut(text.as_py() or ""))) for text in some.column(1)]
+                yield pa.RecordBatch.from_arrays([
+                    some.column(0), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()),
+                ], names=[id_col, "token_ids", "n_tokens"])
+        transducer.forget()  # the worker process outlives its task
 
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType),
                            T.StructField("token_ids", T.BinaryType()), T.StructField("n_tokens", T.LongType())])
