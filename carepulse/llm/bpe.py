@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import codecs
 from collections.abc import Iterable, Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,7 @@ class Transducer:
             raise ValueError(f"the vocabulary has no token for bytes {missing[:5]}")
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.longer = {token[:i] for token in ranks for i in range(1, len(token))}
         self.neighbours: dict = {}
         self.halves = _Halves(ranks)
@@ -84,39 +86,46 @@ class Transducer:
         out: list[int] = []
         ends: list[int] = []  # the token that ends at each byte not yet emitted
         state = self.start
-        for byte in piece:
-            end, state = state.get(byte) or self._move(state, byte)
-            ends.append(end)
-            if not len(ends) % LOOKAHEAD:
-                self._emit(ends, [len(ends) - len(read) for _, read in state.open], out)
-        self._emit(ends, [len(ends)], out)
+        for low in range(0, len(piece), LOOKAHEAD):
+            if low:
+                self._emit(ends, {len(ends) - len(read) for _, read in state.open}, out)
+            for byte in piece[low : low + LOOKAHEAD]:
+                end, state = state.get(byte) or self._move(state, byte)
+                ends.append(end)
+        self._emit(ends, {len(ends)}, out)
         return out
 
-    def _emit(self, ends: list[int], places: list[int], out: list[int]) -> None:
-        """Move tokens from ``ends`` to ``out`` up to where the encodings of all ``places`` part."""
-        alive = set(places)
+    def _emit(self, ends: list[int], alive: set[int], out: list[int]) -> None:
+        """Move tokens from ``ends`` to ``out`` up to where the encodings that reach the places ``alive`` part."""
+        sizes = self.sizes
         while len(alive) > 1:
             last = max(alive)
             alive.remove(last)
-            alive.add(last - len(self.tokens[ends[last - 1]]))
+            alive.add(last - sizes[ends[last - 1]])
         settled = place = alive.pop()
         found = []
         while place:
-            found.append(ends[place - 1])
-            place -= len(self.tokens[found[-1]])
-        out += reversed(found)
+            end = ends[place - 1]
+            found.append(end)
+            place -= sizes[end]
+        found.reverse()
+        out += found
         del ends[:settled]
 
     def _move(self, state: _State, byte: int) -> tuple[int, _State]:
         """One transition: extend every alternative, and find the one that ends in a token here."""
-        longer, ranks, letter = self.longer, self.ranks, _BYTES[byte]
+        longer, rank_of, known, letter = self.longer, self.ranks.get, self.neighbours.get, _BYTES[byte]
         following, closed = [], None
         for last, read in state.open:
             read += letter
             if read in longer:
                 following.append((last, read))
-            if closed is None and read in ranks and self._may_follow(last, ranks[read]):
-                closed = ranks[read]
+            if closed is None:
+                rank = rank_of(read)
+                if rank is not None:
+                    fits = known((last, rank))
+                    if fits or fits is None and self._may_follow(last, rank):
+                        closed = rank
         following.append((closed, b""))
         key = tuple(following)
         after = self.states.get(key)
@@ -132,9 +141,6 @@ class Transducer:
         offer a merge that would have come before the one just undone. Merges
         count three for each rank, so that of equal ranks the left one is first.
         """
-        known = self.neighbours.get((left, right))
-        if known is not None:
-            return known
         halves, ranks, a, b = self.halves, self.ranks, self.tokens.get(left, b""), self.tokens[right]
         fits, undone = halves[b] is not None, len(ranks) * 6
         while fits and a:
@@ -190,7 +196,8 @@ class Pieces(dict):
             self.clear()
         ids = self.older.get(piece)
         if ids is None:
-            ids = np.array(self.transducer.encode(piece.encode()), "<u4").tobytes()
+            found = self.transducer.encode(piece.encode())
+            ids = pack(f"<{len(found)}I", *found)
         self[piece] = ids
         return ids
 
