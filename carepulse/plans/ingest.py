@@ -2,28 +2,22 @@
 
 One state folder (on the cluster's shared storage) holds:
 
-* ``deliveries``: every delivery taken in, one row per (file_name, received_at)
-  with its kind, number of copies, whether it was loaded (only the first
-  delivery of a name is), its record outcomes and the batch that took it;
+* ``deliveries/batch=N``: the deliveries that batch N took in, one row per
+  (file_name, received_at) with its kind, number of copies, whether it was
+  loaded (only the first delivery of a name is) and its record outcomes;
 * ``staged/batch=N``: the checked records of the files loaded by batch N;
 * ``loaded/<table>/batch=N``: the accepted, typed records of batch N;
 * ``quarantine/batch=N``: the records batch N rejected, with the first rule broken;
-* ``tables/<table>/v=N``: the merged table as it stood after batch N, written
-  by the batches that compact it;
-* ``compactions/batch=N``: the tables batch N compacted.
-
-A batch commits by appending its rows to ``deliveries``. Everything else a
-batch writes goes into folders named for the batch first, so a batch stopped
-midway is simply redone under the same number by the next run, and readers
-only look at committed batches. A rerun on deliveries already taken changes
-nothing. A delivery is identified by file name and arrival time: a copy of a
-delivery is counted when it arrives in the same run as the delivery itself.
-
-A merged table is read as its last compacted version with the accepted
-records of the later committed batches merged in, so a batch writes only its
-own records. Every ``compact_every``-th batch that loads a table writes the
-merged table out again, which bounds how many batches a reader merges. The
-staged records cut the lineage so the record split runs once per batch.
+* ``tables/<name>``: the merged tables and running totals, by hash of their key;
+* ``changes/batch=N/<name>``: the parts of them that batch N replaces;
+* ``commits/batch=N``: one row in one file, which commits batch N.
+
+Batches commit in order, so all that is numbered up to the last commit counts
+and a batch stopped before its commit is redone under the same number. The
+parts of a table that a batch changes are written beside it first and put into
+place after the commit; the next run does so again if a stop came between.
+Putting a part into place twice changes nothing. A delivery of few records thus
+rewrites few parts, and tables are right after every batch.
 """
 
 from __future__ import annotations
@@ -31,27 +25,18 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse import schemas
+from carepulse.functions.keys import uuid_key
 from carepulse.operators import loads, merge
 from carepulse.sources import deliveries
 
 MERGED_TABLES = ("encounters", "patients", "organizations")
 
-COMPACT_EVERY = 8
-
-LEDGER_COLUMNS = [
-    "file_name",
-    "file_kind",
-    "received_at",
-    "copies",
-    "loaded",
-    "records_accepted",
-    "records_rejected",
-    "batch",
-]
+# Parts of a merged table. More parts mean less to rewrite for a small delivery, and more files.
+BUCKETS = 16
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -61,28 +46,20 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def ledger(spark: SparkSession, state: str) -> DataFrame | None:
-    """The committed deliveries, or None before the first batch."""
-    return _read(spark, f"{state}/deliveries")
-
-
-def committed_batches(spark: SparkSession, state: str) -> DataFrame | None:
-    done = ledger(spark, state)
-    return None if done is None else done.select("batch").distinct()
+def last_commit(spark: SparkSession, state: str) -> Row | None:
+    """The last committed batch: its number, the feed's own number for it, and the tables it leaves."""
+    done = _read(spark, f"{state}/commits")
+    return None if done is None else done.orderBy(F.desc("batch")).first()
 
 
-def _last_batch(done: DataFrame | None) -> int:
-    if done is None:
-        return 0
-    return done.agg(F.max("batch")).first()[0] or 0
+def _committed_part(spark: SparkSession, state: str, path: str) -> DataFrame | None:
+    last, part = last_commit(spark, state), _read(spark, path)
+    return None if last is None or part is None else part.where(F.col("batch") <= last.batch)
 
 
-def _committed_part(spark: SparkSession, state: str, path: str) -> DataFrame | None:
-    batches = committed_batches(spark, state)
-    part = _read(spark, path)
-    if batches is None or part is None:
-        return None
-    return part.join(F.broadcast(batches), "batch", "left_semi")
+def ledger(spark: SparkSession, state: str) -> DataFrame | None:
+    """The committed deliveries, or None before the first batch."""
+    return _committed_part(spark, state, f"{state}/deliveries")
 
 
 def loaded_records(spark: SparkSession, state: str, table: str) -> DataFrame | None:
@@ -94,69 +71,99 @@ def quarantined(spark: SparkSession, state: str) -> DataFrame | None:
     return _committed_part(spark, state, f"{state}/quarantine")
 
 
-def batch_records(spark: SparkSession, state: str, table: str, batch: int) -> DataFrame | None:
-    """Accepted records of ``table`` written by one batch, committed or not."""
-    return _read(spark, f"{state}/loaded/{table}/batch={batch}")
-
-
-def partials(spark: SparkSession, state: str, name: str) -> DataFrame | None:
-    """The committed per-batch partial results written under ``partials/<name>``."""
-    return _committed_part(spark, state, f"{state}/partials/{name}")
-
-
-def _compacted_version(spark: SparkSession, state: str, table: str) -> int:
-    """The batch that wrote the last committed compacted version (0: the stored table)."""
-    done = _committed_part(spark, state, f"{state}/compactions")
-    if done is None:
-        return 0
-    return done.where(F.col("table") == table).agg(F.max("batch")).first()[0] or 0
-
-
-def _loading_batches(done: DataFrame | None, table: str, after: int) -> int:
-    """How many committed batches after ``after`` loaded files of ``table``."""
-    if done is None:
-        return 0
-    loading = done.where(F.col("loaded") & (F.col("file_kind") == table) & (F.col("batch") > after))
-    return loading.select("batch").distinct().count()
-
-
-def _merge(table: str, base: DataFrame, delivered: DataFrame) -> DataFrame:
-    if table == "encounters":
-        return merge.merge_encounters(base, delivered)
-    return merge.upsert_dimension(base, delivered, table)
-
-
-def _resolve(
-    spark: SparkSession, state: str, table: str, stored: DataFrame, extra: DataFrame | None = None
-) -> DataFrame:
-    """The last compacted version with later committed records (and ``extra``) merged in."""
-    version = _compacted_version(spark, state, table)
-    if version == 0:
-        base = stored if table != "encounters" else stored.withColumn(
-            "last_received_at", F.lit(None).cast("timestamp")
-        )
-    else:
-        base = spark.read.parquet(f"{state}/tables/{table}/v={version}")
-    delivered = None
-    if _loading_batches(ledger(spark, state), table, version) > 0:
-        delivered = loaded_records(spark, state, table).where(F.col("batch") > version).drop("batch")
-    if extra is not None:
-        delivered = extra if delivered is None else delivered.unionByName(extra)
-    return base if delivered is None else _merge(table, base, delivered)
-
-
-def current_table(spark: SparkSession, state: str, table: str, stored: DataFrame) -> DataFrame:
-    """A merged table as the committed batches leave it."""
-    return _resolve(spark, state, table, stored)
-
-
-def _new_deliveries(files: DataFrame, done: DataFrame | None) -> DataFrame:
-    """Deliveries not taken before, marked loaded when first of a name never loaded."""
+def appended(spark: SparkSession, state: str, name: str) -> DataFrame | None:
+    """The rows that committed batches wrote under ``appended/<name>``."""
+    return _committed_part(spark, state, f"{state}/appended/{name}")
+
+
+def current_table(spark: SparkSession, state: str, table: str, stored: DataFrame | None = None) -> DataFrame | None:
+    """A merged table or running total as the committed batches leave it; ``stored`` if none changed it."""
+    last = last_commit(spark, state)
+    if last is None or table not in last.tables:
+        if table == "encounters" and stored is not None:
+            return stored.withColumn("last_received_at", F.lit(None).cast("timestamp"))
+        return stored
+    return spark.read.parquet(f"{state}/tables/{table}").drop("bucket")
+
+
+class Batch:
+    """The tables that one batch changes."""
+
+    def __init__(self, spark: SparkSession, state: str, number: int, tables: list[str]):
+        self.spark, self.state, self.number = spark, state, number
+        self.tables, self.changed = list(tables), []
+
+    def records(self, table: str) -> DataFrame | None:
+        """Accepted records of ``table`` in this batch."""
+        return _read(self.spark, f"{self.state}/loaded/{table}/batch={self.number}")
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.state}/appended/{name}/batch={self.number}")
+
+    def change(self, name: str, key: Column, delta: DataFrame, merged: Callable[[DataFrame | None], DataFrame],
+               stored: DataFrame | None = None) -> DataFrame | None:
+        """Write the parts of table ``name`` that hold keys of ``delta``, as ``merged`` makes them from the present ones.
+
+        ``merged`` gets the rows of these parts, or all of ``stored`` for a
+        table that no batch has written yet. Returns the parts written.
+        """
+        bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+        touched = [row[0] for row in delta.select(bucket).distinct().collect()]
+        if not touched:
+            return None
+        if name in self.tables:
+            before = self.spark.read.parquet(f"{self.state}/tables/{name}").where(F.col("bucket").isin(touched)).drop("bucket")
+            path = f"{self.state}/changes/batch={self.number}/{name}"
+            self.changed.append(name)
+        else:  # nobody reads a table before its first commit, so it is written in place
+            before, path = stored, f"{self.state}/tables/{name}"
+            self.tables.append(name)
+        merged(before).withColumn("bucket", bucket).hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        return self.spark.read.parquet(path).drop("bucket")
+
+    def add(self, name: str, keys: list[str], sums: DataFrame) -> DataFrame | None:
+        """Add ``sums``, one row per ``keys``, to the running totals ``name``.
+
+        Returns the totals of the parts changed, with each value as it was
+        before the batch in a column named ``<value>_before``.
+        """
+        values = [c for c in sums.columns if c not in keys]
+        zero = lambda c: F.lit(0).cast(sums.schema[c].dataType)
+
+        def merged(before: DataFrame | None) -> DataFrame:
+            new = sums.select(*keys, *values, *(zero(c).alias(f"{c}_before") for c in values))
+            if before is not None:
+                new = new.unionByName(before.select(*keys, *values, *(F.col(c).alias(f"{c}_before") for c in values)))
+            total = lambda c: F.sum(c).cast(sums.schema[c.removesuffix("_before")].dataType).alias(c)
+            return new.groupBy(*keys).agg(*(total(c) for c in (*values, *(f"{c}_before" for c in values))))
+
+        return self.change(name, F.struct(*keys), sums, merged)
+
+
+def _put_in_place(spark: SparkSession, state: str, commit: Row) -> None:
+    """Move the changes of a committed batch into their tables."""
+    if not commit.changed or _read(spark, f"{state}/applied/batch={commit.batch}") is not None:
+        return
+    for name in commit.changed:
+        spark.read.parquet(f"{state}/changes/batch={commit.batch}/{name}").hint("rebalance", F.col("bucket")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{state}/tables/{name}")
+    spark.range(1).write.mode("overwrite").parquet(f"{state}/applied/batch={commit.batch}")
+
+
+def _new_deliveries(files: DataFrame, done: DataFrame | None, feed: bool) -> DataFrame:
+    """Deliveries and copies not taken before, marked loaded when first of a name never loaded.
+
+    A feed hands over each row once. Otherwise ``files`` is the whole table
+    each time, so copies counted before are taken off.
+    """
     incoming = files.groupBy("file_name", "received_at").agg(
         F.first("file_kind").alias("file_kind"), F.count(F.lit(1)).alias("copies")
     )
     if done is not None:
-        incoming = incoming.join(done.select("file_name", "received_at"), ["file_name", "received_at"], "left_anti")
+        if not feed:
+            counted = done.groupBy("file_name", "received_at").agg(F.sum("copies").alias("_counted"))
+            incoming = incoming.join(counted, ["file_name", "received_at"], "left").withColumn(
+                "copies", F.col("copies") - F.coalesce("_counted", F.lit(0))).where("copies > 0").drop("_counted")
         known = done.select("file_name").distinct().withColumn("_known", F.lit(True))
         incoming = incoming.join(known, "file_name", "left")
     else:
@@ -167,30 +174,40 @@ def _new_deliveries(files: DataFrame, done: DataFrame | None) -> DataFrame:
     ).drop("_known")
 
 
+def _merge(table: str, base: DataFrame, delivered: DataFrame) -> DataFrame:
+    if table == "encounters":
+        return merge.merge_encounters(base, delivered)
+    return merge.upsert_dimension(base, delivered, table)
+
+
 def ingest(
     spark: SparkSession,
     files: DataFrame,
     state: str,
     stored: Callable[[str], DataFrame] | None = None,
     merge_tables: bool = True,
-    on_batch: Callable[[SparkSession, str, int], None] | None = None,
-    compact_every: int = COMPACT_EVERY,
+    on_batch: Callable[[Batch], None] | None = None,
+    feed_batch: int | None = None,
 ) -> int:
     """Take in the deliveries among ``files`` not taken before; return the batch number.
 
     ``files`` has the columns of ``source_files``; ``stored(table)`` gives the
     stored table a merge starts from before any batch. With ``merge_tables``
-    off only the loaded records are kept; with it on, a table is compacted
-    when this batch is the ``compact_every``-th since its last compaction to
-    load it. ``on_batch(spark, state, batch)``
-    runs after the batch's records are written and before it commits, so
-    what it writes under ``partials/<name>/batch=N`` commits with the batch.
-    Returns 0 when there was nothing new.
+    off only the loaded records are kept. ``on_batch`` runs after the batch's
+    records are written and before it commits; the tables it changes commit
+    with the batch. ``feed_batch`` numbers the batches of a feed, which hands
+    over each row once but may repeat a batch after a stop. Returns 0 when there
+    was nothing new.
     """
+    last = last_commit(spark, state)
+    if last is not None:
+        _put_in_place(spark, state, last)
+        if feed_batch is not None and last.feed_batch is not None and feed_batch <= last.feed_batch:
+            return 0
+    batch = (last.batch if last else 0) + 1
     done = ledger(spark, state)
-    batch = _last_batch(done) + 1
     fresh_path = f"{state}/incoming/batch={batch}"
-    _new_deliveries(files, done).write.mode("overwrite").parquet(fresh_path)
+    _new_deliveries(files, done, feed_batch is not None).write.mode("overwrite").parquet(fresh_path)
     fresh = spark.read.parquet(fresh_path)
     if fresh.limit(1).count() == 0:
         return 0
@@ -208,26 +225,16 @@ def ingest(
         )
     loads.quarantine_checked(staged).write.mode("overwrite").parquet(f"{state}/quarantine/batch={batch}")
 
-    compacted = []
+    changes = Batch(spark, state, batch, last.tables if last else [])
     for table in MERGED_TABLES:
-        if not merge_tables or table not in loaded_kinds:
-            continue
-        since = _loading_batches(done, table, _compacted_version(spark, state, table))
-        if since + 1 < compact_every:
-            continue
-        new = spark.read.parquet(f"{state}/loaded/{table}/batch={batch}")
-        merged = _resolve(spark, state, table, stored(table), extra=new)
-        merged.write.mode("overwrite").parquet(f"{state}/tables/{table}/v={batch}")
-        compacted.append((table,))
-    spark.createDataFrame(compacted, "table string").write.mode("overwrite").parquet(
-        f"{state}/compactions/batch={batch}"
-    )
-
+        if merge_tables and table in loaded_kinds:
+            new = changes.records(table)
+            changes.change(table, uuid_key(F.col("id")), new, lambda before: _merge(table, before, new), stored(table))
     if on_batch is not None:
-        on_batch(spark, state, batch)
+        on_batch(changes)
 
     outcomes = loads.record_outcomes(staged)
-    rows = fresh.join(outcomes, ["file_name", "received_at"], "left").select(
+    fresh.join(outcomes, ["file_name", "received_at"], "left").select(
         "file_name",
         "file_kind",
         "received_at",
@@ -235,9 +242,11 @@ def ingest(
         "loaded",
         F.coalesce("records_accepted", F.lit(0)).cast("bigint").alias("records_accepted"),
         F.coalesce("records_rejected", F.lit(0)).cast("bigint").alias("records_rejected"),
-        F.lit(batch).alias("batch"),
-    )
-    rows.write.mode("append").parquet(f"{state}/deliveries")
+    ).write.mode("overwrite").parquet(f"{state}/deliveries/batch={batch}")
+    commit = spark.createDataFrame(
+        [(feed_batch, changes.tables, changes.changed)], "feed_batch bigint, tables array<string>, changed array<string>")
+    commit.coalesce(1).write.mode("overwrite").parquet(f"{state}/commits/batch={batch}")
+    _put_in_place(spark, state, last_commit(spark, state))
     return batch
 
 

@@ -10,10 +10,9 @@ in its ledger. A micro-batch replayed after a stop therefore either finds its
 deliveries committed and adds nothing, or redoes the uncommitted batch in full,
 so results never lose or repeat a record, whatever the batch split.
 
-Running aggregates keep their state as per-batch partial aggregates committed
-with each batch (``partials/<name>/batch=N``) and are finished by one grouped
-read over the committed partials, which Spark combines map-side before its
-shuffle. ``daily_volume_watermark`` is the one job that drops data by design:
+Running aggregates keep totals by key. A batch adds its own sums to the parts of
+the totals that it touches, and to the output table, so that the output is right
+after every batch without reading earlier ones again. ``daily_volume_watermark`` is the one job that drops data by design:
 it is a plain windowed aggregation with an event-time watermark.
 """
 
@@ -85,7 +84,7 @@ def ingest_stream(
     state: str,
     kind: str = "encounters",
     merge_tables: bool = False,
-    on_batch: Callable[[SparkSession, str, int], None] | None = None,
+    on_batch: Callable[[ingest.Batch], None] | None = None,
     files_per_trigger: int | None = None,
 ) -> None:
     """Feed the deliveries of one kind into the persisted ingest at ``state``."""
@@ -101,6 +100,7 @@ def ingest_stream(
             stored,
             merge_tables=merge_tables,
             on_batch=on_batch,
+            feed_batch=batch_id,
         )
 
     run_until_caught_up(delivery_stream(spark, folder, files_per_trigger), state, handle)
@@ -119,24 +119,9 @@ def accepted_encounters(spark: SparkSession, state: str) -> DataFrame:
     return loaded.select(*schemas.column_names("encounters"), *loads.DELIVERY_COLUMNS)
 
 
-def _partial_writer(name: str, build: Callable[[DataFrame], DataFrame]):
-    """An ``on_batch`` hook writing ``build(batch's accepted encounters)`` as a partial."""
-
-    def write(spark: SparkSession, state: str, batch: int) -> None:
-        records = ingest.batch_records(spark, state, "encounters", batch)
-        if records is None:
-            records = _empty_encounters(spark)
-        build(records).write.mode("overwrite").parquet(f"{state}/partials/{name}/batch={batch}")
-
-    return write
-
-
-def _hooks(*writers):
-    def run(spark: SparkSession, state: str, batch: int) -> None:
-        for w in writers:
-            w(spark, state, batch)
-
-    return run
+def _records(batch: ingest.Batch) -> DataFrame:
+    records = batch.records("encounters")
+    return _empty_encounters(batch.spark) if records is None else records
 
 
 # Continuous load and upsert.
@@ -158,51 +143,49 @@ def stream_encounter_upsert(spark: SparkSession, folder: str, state: str) -> Dat
 # Running aggregates.
 
 
-def _monthly_partial(records: DataFrame) -> DataFrame:
-    return records.groupBy(
-        month_start(F.col("start_time")).alias("encounter_month"),
-        uuid_key(F.col("patient_id")).alias("patient_key"),
+MONTHLY_SCHEMA = "encounter_month date, encounter_count bigint, distinct_patient_count bigint"
+
+
+def add_monthly_volume(batch: ingest.Batch) -> None:
+    """Count the batch's encounters, and the patients not seen before in a month."""
+    sums = _records(batch).groupBy(
+        month_start(F.col("start_time")).alias("encounter_month"), uuid_key(F.col("patient_id")).alias("patient_key")
     ).agg(F.count(F.lit(1)).alias("n"))
+    totals = batch.add("monthly_patients", ["encounter_month", "patient_key"], sums)
+    if totals is not None:
+        new = F.col("patient_key").isNotNull() & (F.col("n_before") == 0)
+        batch.add("monthly_volume", ["encounter_month"], totals.where("n > n_before").groupBy("encounter_month").agg(
+            F.sum(F.col("n") - F.col("n_before")).alias("encounter_count"), F.count_if(new).alias("distinct_patient_count")))
 
 
-def monthly_volume_from(parts: DataFrame) -> DataFrame:
-    per_patient = parts.groupBy("encounter_month", "patient_key").agg(F.sum("n").alias("n"))
-    return per_patient.groupBy("encounter_month").agg(
-        F.sum("n").cast("bigint").alias("encounter_count"),
-        F.count("patient_key").cast("bigint").alias("distinct_patient_count"),
-    )
+def _output(spark: SparkSession, state: str, name: str, schema: str) -> DataFrame:
+    """An output table as the last committed batch leaves it."""
+    empty = spark.createDataFrame([], schema)
+    found = ingest.current_table(spark, state, name)
+    return empty if found is None else found.select(*empty.columns)
 
 
 def stream_monthly_volume(spark: SparkSession, folder: str, state: str) -> DataFrame:
     """Encounters and distinct patients per start month, no record dropped as late."""
-    ingest_stream(spark, folder, state, on_batch=_partial_writer("monthly", _monthly_partial))
-    parts = ingest.partials(spark, state, "monthly")
-    if parts is None:
-        return spark.createDataFrame([], "encounter_month date, encounter_count bigint, distinct_patient_count bigint")
-    return monthly_volume_from(parts.drop("batch"))
-
-
-def _payer_partial(records: DataFrame) -> DataFrame:
-    return records.groupBy(uuid_key(F.col("payer_id")).alias("payer_key")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("total_claim_cost").alias("claim"),
-        F.sum("payer_coverage").alias("coverage"),
-    )
+    ingest_stream(spark, folder, state, on_batch=add_monthly_volume)
+    return _output(spark, state, "monthly_volume", MONTHLY_SCHEMA)
 
 
 def payer_coverage_from(parts: DataFrame, payers: DataFrame) -> DataFrame:
-    """Finish the payer coverage report from per-payer partial sums."""
+    """The payer coverage report from the sums of each payer id."""
     lk = model.payer_lookup(payers)
     named = parts.join(lk, parts["payer_key"] == lk["_payer_key"], "left").select(
         F.coalesce(F.col("_payer_name"), F.lit(model.UNMATCHED_PAYER)).alias("payer_name"),
         "n",
         "claim",
         "coverage",
+        "has_claim",
+        "has_coverage",
     )
     grouped = named.groupBy("payer_name").agg(
         F.sum("n").cast("bigint").alias("encounter_count"),
-        F.sum("claim").alias("_claim"),
-        F.sum("coverage").alias("_coverage"),
+        F.when(F.sum("has_claim") > 0, F.sum("claim")).alias("_claim"),
+        F.when(F.sum("has_coverage") > 0, F.sum("coverage")).alias("_coverage"),
     )
     return grouped.select(
         "payer_name",
@@ -214,70 +197,61 @@ def payer_coverage_from(parts: DataFrame, payers: DataFrame) -> DataFrame:
 
 
 def stream_payer_coverage(spark: SparkSession, folder: str, state: str) -> DataFrame:
-    """Payer coverage over the streamed encounter records, kept current per batch."""
-    ingest_stream(spark, folder, state, on_batch=_partial_writer("payer_coverage", _payer_partial))
-    parts = ingest.partials(spark, state, "payer_coverage")
-    payers = read_table(spark, folder, "payers")
-    if parts is None:
-        parts = spark.createDataFrame([], "payer_key string, n bigint, claim decimal(24,2), coverage decimal(24,2)")
-    return payer_coverage_from(parts.drop("batch"), payers)
+    """Payer coverage over the streamed encounter records, written anew with every batch.
 
-
-STREAM_CHECKS = (
-    quality.DUPLICATE_IDS,
-    quality.NEGATIVE_COSTS,
-    quality.COVERAGE_EXCEEDS_CLAIM,
-    quality.STOP_BEFORE_START,
-)
-
-
-def _id_partial(records: DataFrame) -> DataFrame:
-    return records.groupBy(uuid_key(F.col("id")).alias("id_key")).agg(F.count(F.lit(1)).alias("n"))
-
-
-def _row_check_partial(records: DataFrame) -> DataFrame:
-    return records.agg(
-        F.count_if(quality.negative_costs_condition()).alias("negative"),
-        F.count_if(quality.coverage_exceeds_claim_condition()).alias("coverage"),
-        F.count_if(quality.stop_before_start_condition()).alias("stop"),
-    )
-
-
-def quality_counts_from(ids: DataFrame, rows: DataFrame) -> DataFrame:
-    repeated = (
-        ids.groupBy("id_key").agg(F.sum("n").alias("n")).where(F.col("id_key").isNotNull() & (F.col("n") > 1))
-    )
-    dup = repeated.agg(F.count(F.lit(1)).alias("issue_count")).select(
-        F.lit(quality.DUPLICATE_IDS).alias("check_name"), F.col("issue_count").cast("bigint")
-    )
-    sums = rows.agg(
-        F.coalesce(F.sum("negative"), F.lit(0)).alias("negative"),
-        F.coalesce(F.sum("coverage"), F.lit(0)).alias("coverage"),
-        F.coalesce(F.sum("stop"), F.lit(0)).alias("stop"),
-    )
-    stacked = sums.selectExpr(
-        "stack(3, "
-        f"'{quality.NEGATIVE_COSTS}', negative, "
-        f"'{quality.COVERAGE_EXCEEDS_CLAIM}', coverage, "
-        f"'{quality.STOP_BEFORE_START}', stop) as (check_name, issue_count)"
-    ).select("check_name", F.col("issue_count").cast("bigint"))
-    return dup.unionByName(stacked)
+    Sums are kept by payer id; the report over them has a row per payer name.
+    """
+    payers = read_table(spark, folder, "payers")
+    amount = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(36,2)")
+
+    def add(batch: ingest.Batch) -> None:
+        sums = _records(batch).groupBy(uuid_key(F.col("payer_id")).alias("payer_key")).agg(
+            F.count(F.lit(1)).alias("n"), F.count("total_claim_cost").alias("has_claim"), F.count("payer_coverage").alias("has_coverage"),
+            amount("total_claim_cost").alias("claim"), amount("payer_coverage").alias("coverage"))
+        changed = batch.add("payer_sums", ["payer_key"], sums)
+        if changed is None:
+            return
+        before = ingest.current_table(spark, state, "payer_sums")
+        if before is not None:
+            kept = changed.select(F.col("payer_key").alias("_key"))
+            changed = changed.unionByName(before.join(kept, F.col("payer_key").eqNullSafe(F.col("_key")), "left_anti"))
+        batch.append("payer_coverage", payer_coverage_from(changed, payers))
+
+    ingest_stream(spark, folder, state, on_batch=add)
+    reports = ingest.appended(spark, state, "payer_coverage")
+    if reports is None:
+        return payer_coverage_from(spark.createDataFrame(
+            [], "payer_key string, n bigint, has_claim bigint, has_coverage bigint, claim decimal(36,2), coverage decimal(36,2)"), payers)
+    return reports.where(F.col("batch") == reports.agg(F.max("batch")).first()[0]).drop("batch")
+
+
+STREAM_CHECKS = {
+    quality.NEGATIVE_COSTS: quality.negative_costs_condition,
+    quality.COVERAGE_EXCEEDS_CLAIM: quality.coverage_exceeds_claim_condition,
+    quality.STOP_BEFORE_START: quality.stop_before_start_condition,
+}
+
+
+def add_quality_counts(batch: ingest.Batch) -> None:
+    """Count the batch's invalid records, and the ids that now have a second record."""
+    records = _records(batch)
+    ids = batch.add("encounter_ids", ["id_key"], records.where("id IS NOT NULL").groupBy(uuid_key(F.col("id")).alias("id_key")).agg(
+        F.count(F.lit(1)).alias("n")))
+    checks = F.array(*(F.struct(F.lit(name).alias("check_name"), F.coalesce(broken().cast("bigint"), F.lit(0)).alias("n"))
+                       for name, broken in STREAM_CHECKS.items()))
+    found = records.select(F.inline(checks)).groupBy("check_name").agg(F.sum("n").alias("issue_count"))
+    if ids is not None:
+        found = found.unionByName(ids.agg(
+            F.lit(quality.DUPLICATE_IDS).alias("check_name"), F.count_if((F.col("n") > 1) & (F.col("n_before") < 2)).alias("issue_count")))
+    batch.add("quality_counts", ["check_name"], found)
 
 
 def stream_quality_counts(spark: SparkSession, folder: str, state: str) -> DataFrame:
     """Repeated ids and the three row-level validity counts over the streamed records."""
-    ingest_stream(
-        spark,
-        folder,
-        state,
-        on_batch=_hooks(_partial_writer("ids", _id_partial), _partial_writer("row_checks", _row_check_partial)),
-    )
-    ids = ingest.partials(spark, state, "ids")
-    rows = ingest.partials(spark, state, "row_checks")
-    if ids is None or rows is None:
-        ids = spark.createDataFrame([], "id_key string, n bigint")
-        rows = spark.createDataFrame([], "negative bigint, coverage bigint, stop bigint")
-    return quality_counts_from(ids.drop("batch"), rows.drop("batch"))
+    ingest_stream(spark, folder, state, on_batch=add_quality_counts)
+    names = spark.createDataFrame([(name,) for name in (quality.DUPLICATE_IDS, *STREAM_CHECKS)], "check_name string")
+    counts = _output(spark, state, "quality_counts", "check_name string, issue_count bigint")
+    return names.join(counts, "check_name", "left").select("check_name", F.coalesce("issue_count", F.lit(0)).alias("issue_count"))
 
 
 # Timeliness of the feed.
@@ -300,10 +274,8 @@ def stream_late_arrivals(
     spark: SparkSession, folder: str, state: str, late_days: int = DEFAULT_LATE_DAYS
 ) -> DataFrame:
     """Accepted records that arrived late, flagged batch by batch."""
-    ingest_stream(
-        spark, folder, state, on_batch=_partial_writer("late", lambda r: late_records(r, late_days))
-    )
-    parts = ingest.partials(spark, state, "late")
+    ingest_stream(spark, folder, state, on_batch=lambda batch: batch.append("late", late_records(_records(batch), late_days)))
+    parts = ingest.appended(spark, state, "late")
     if parts is None:
         return late_records(_empty_encounters(spark), late_days)
     return parts.drop("batch")

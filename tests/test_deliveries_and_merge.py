@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -240,17 +241,46 @@ def test_ingest_in_batches_equals_one_run_and_reruns_change_nothing(spark, tmp_p
     assert ingest.quarantined(spark, one).count() == 1
 
 
-def test_compacting_every_batch_gives_the_table_merged_on_read(spark, tmp_path):
-    files = _delivery_files(spark)
-    expected = [(uid(1), Decimal("15.00")), (uid(2), Decimal("20.00")), (uid(3), Decimal("30.00")), (uid(9), Decimal("9.00"))]
-    for every in (1, 2):
-        state = str(tmp_path / f"every{every}")
-        for cut in ("2021-01-15", "2021-02-15", "2021-04-01"):
-            ingest.ingest(spark, files.where(F.col("received_at") < F.lit(cut).cast("timestamp")), state,
-                          lambda t: _stored(spark), compact_every=every)
-        assert _table(spark, state) == expected
-    assert ingest._compacted_version(spark, str(tmp_path / "every1"), "encounters") == 2
-    assert ingest._compacted_version(spark, str(tmp_path / "every2"), "encounters") == 2
+def _parts(state):
+    return {p.parent.name: p.stat().st_mtime_ns for p in (Path(state) / "tables" / "encounters").glob("bucket=*/*.parquet")}
+
+
+def test_a_small_delivery_rewrites_only_the_parts_it_touches(spark, tmp_path):
+    files, state = _delivery_files(spark), str(tmp_path / "state")
+    many = _frame(spark, [_encounter_row(n, n, None, "1.00") for n in range(1, 80)], extra=False)
+    first = files.where(F.col("file_name") == "enc/a.csv")
+    ingest.ingest(spark, first, state, lambda t: many)
+    before = _parts(state)
+    assert ingest.ingest(spark, files, state, lambda t: many) == 2
+    after = _parts(state)
+    rewritten = {part for part, time in after.items() if before.get(part) != time}
+    assert 1 <= len(rewritten) <= 2 < len(before) == len(after)  # the second file has two encounters
+    costs = {r["id"]: r["total_claim_cost"] for r in ingest.current_table(spark, state, "encounters").collect()}
+    assert len(costs) == 79 and costs[uid(3)] == Decimal("30.00") and costs[uid(9)] == Decimal("1.00")
+
+
+def test_a_stop_between_commit_and_publishing_is_made_good_by_the_next_run(spark, tmp_path, monkeypatch):
+    files, state = _delivery_files(spark), str(tmp_path / "state")
+    ingest.ingest(spark, files.where(F.col("file_name") == "enc/a.csv"), state, lambda t: _stored(spark))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ingest, "_put_in_place", lambda *a: None)
+        assert ingest.ingest(spark, files, state, lambda t: _stored(spark)) == 2
+    assert (uid(3), Decimal("30.00")) not in _table(spark, state)
+    assert ingest.ingest(spark, files, state, lambda t: _stored(spark)) == 0
+    assert (uid(3), Decimal("30.00")) in _table(spark, state)
+
+
+def test_copies_that_arrive_later_are_counted_once(spark, tmp_path):
+    files, state = _delivery_files(spark), str(tmp_path / "state")
+    count = lambda: {r["file_name"]: r["delivery_count"] for r in ingest.ledger_report(spark, state).collect()}
+    ingest.ingest(spark, files.distinct(), state, lambda t: _stored(spark))
+    assert count() == {"enc/a.csv": 2, "enc/b.csv": 1}
+    for _ in range(2):
+        ingest.ingest(spark, files, state, lambda t: _stored(spark))
+        assert count() == {"enc/a.csv": 3, "enc/b.csv": 1}
+    for _ in range(2):  # a feed may hand over the same batch again
+        ingest.ingest(spark, files.where("file_name = 'enc/b.csv'"), state, lambda t: _stored(spark), feed_batch=7)
+        assert count() == {"enc/a.csv": 3, "enc/b.csv": 2}
 
 
 def test_a_batch_stopped_before_commit_is_redone(spark, tmp_path):
