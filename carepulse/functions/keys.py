@@ -12,13 +12,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Nearly all keys are stored in their normal spelling; these need no rewriting.
+_NORMAL = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\\z"
+
+
 def _hex32(col: Column) -> Column:
     return F.translate(F.lower(F.trim(col)), "{}-", "")
 
 
 def is_uuid(col: Column) -> Column:
     """True when the text normalizes to 32 hex digits; NULL for NULL."""
-    return _hex32(col).rlike("^[0-9a-f]{32}$")
+    return col.rlike(_NORMAL) | _hex32(col).rlike("^[0-9a-f]{32}\\z")
 
 
 def normalize_uuid(col: Column) -> Column:
@@ -32,7 +36,7 @@ def normalize_uuid(col: Column) -> Column:
         F.substring(h, 17, 4),
         F.substring(h, 21, 12),
     )
-    return F.when(h.rlike("^[0-9a-f]{32}$"), formatted)
+    return F.when(col.rlike(_NORMAL), col).when(h.rlike("^[0-9a-f]{32}\\z"), formatted)
 
 
 def uuid_key(col: Column) -> Column:
