@@ -14,6 +14,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,10 +24,18 @@ from carepulse.session import work_dir
 
 UNKNOWN = "und"
 LENGTHS = (4, 3, 2, 1)
-# An item enters the model from this share of all occurrences on, so a model
-# never has more than this many words, or letter groups of one length.
-MOST_ITEMS = 100_000
+# An item enters the model from this share of its occurrences in any language on,
+# so a language never adds more than this many words, or letter groups of one length.
+MOST_ITEMS = 50_000
 _WORDS = re.compile(r"[^\W\d_]+").findall
+_LETTERS = regex.compile(r"\p{L}+").findall
+
+
+def words_of(text: str) -> list[str]:
+    """Runs of letters, in lower case."""
+    words = _WORDS(text.lower())
+    # The faster pattern also takes number signs such as ½ for letters.
+    return words if not words or "".join(words).isalpha() else _LETTERS(text.lower())
 
 
 class LanguageModel:
@@ -62,12 +71,13 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
     """Count words and letter groups by language over all rows with a language and a text.
 
     The driver receives only items that make up 1/``MOST_ITEMS`` of the
-    occurrences of their kind, which bounds the model at any corpus size.
+    occurrences of their kind in some language. That bounds the model at any
+    corpus size, and a small language keeps its words beside a large one.
     """
 
     def words(batch: pa.RecordBatch) -> Iterator[tuple[str, Counter]]:
         for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            yield lang, Counter(_WORDS(text.lower()))
+            yield lang, Counter(words_of(text))
 
     def groups(batch: pa.RecordBatch) -> Iterator[tuple[str, Counter]]:
         by_kind: dict[str, Counter] = {}
@@ -86,7 +96,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
         count_items(seen.select("part", "item", "n"), groups).select(
             F.substring("part", 1, 1).alias("kind"), F.expr("substring(part, 2)").alias("lang"), "item", "n"))
     items = kinds.groupBy("kind", "item").agg(
-        F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
+        F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
     path = work_dir(spark, "language-items")
     items.write.parquet(path)
     items = spark.read.parquet(path)
@@ -96,7 +106,10 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
               for kind in {row.kind for row in sums}}
     tables: dict[int, dict[str, np.ndarray]] = {0: {}}
     for kind, total in totals.items():
-        often = items.where((F.col("kind") == kind) & (F.col("total") * MOST_ITEMS >= float(total.sum()))).select(
+        frequent = F.lit(False)
+        for lang, n in zip(languages, total.tolist()):
+            frequent |= F.coalesce(F.element_at("by_lang", F.lit(lang)) * MOST_ITEMS >= n, F.lit(False))
+        often = items.where((F.col("kind") == kind) & frequent).select(
             "item", *(F.coalesce(F.element_at("by_lang", F.lit(lang)), F.lit(0)) for lang in languages)).toPandas()
         counts = often.iloc[:, 1:].to_numpy(float)
         logs = np.log((counts + 0.5) / (total + 0.5 * (len(often) + 1))).astype(np.float32)
@@ -120,7 +133,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
         for batch in batches:
             langs, scores = [], []
             for text in batch.column(1):
-                words = _WORDS((text.as_py() or "").lower())
+                words = words_of(text.as_py() or "")
                 if not words or not model.languages:
                     langs.append(UNKNOWN)
                     scores.append(0.0)

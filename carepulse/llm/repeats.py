@@ -24,7 +24,7 @@ from carepulse.llm.suffixes import suffixes_down
 
 PIECE = 16
 SPREAD = 32
-BLOCK = 2_000_000
+BLOCK = 500_000
 FILTER_BITS = 1 << 27
 MOST_PRINTS = 500_000
 END = b"\xff"  # never part of UTF-8

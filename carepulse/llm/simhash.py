@@ -125,13 +125,12 @@ def keep_one(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keep one document of each group, that of the smallest id, with all its columns.
 
-    Rows that repeat that id keep one row among them. Rows with a null id have
-    no name to compare by and all stay.
+    Ids may be null, which comes last, or repeat: a row is known by its id and
+    text together, and of rows alike in both one stays.
     """
-    found = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-    chosen = found.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    named = docs.join(chosen, id_col, "left_semi")
-    repeated = named.groupBy(id_col).count().where("count > 1").select(id_col)
-    once = named.join(repeated, id_col, "left_anti")
-    several = named.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
-    return once.unionByName(several).unionByName(docs.where(F.col(id_col).isNull())).select(*docs.columns)
+    name = F.struct(F.isnull(id_col).alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print")).alias("name")
+    found = near_duplicates(docs.select(name, F.col(text_col).alias("text")), shingle_words, max_bits, "name", "text")
+    chosen = found.where(F.col("name").eqNullSafe(F.col("component_id"))).groupBy("name").count()
+    named = docs.select(name, F.struct("*").alias("doc")).join(chosen, "name")
+    once, several = named.where("count = 1"), named.where("count > 1").dropDuplicates(["name"])
+    return once.unionByName(several).select("doc.*")

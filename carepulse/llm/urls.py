@@ -46,22 +46,39 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, 2), F.lit(""))
 
 
-def declared_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Redirect (meta refresh) and canonical-link targets that pages declare, as ``url`` and ``target``.
+def resolve(url: Column, target: Column) -> Column:
+    """The full URL that ``target`` means on the page ``url``; null if it names no page or the url has no address."""
+    scheme, host = F.regexp_extract(url, "(?s)^(.*?)://", 1), F.regexp_extract(url, _PARTS, 1)
+    folder = F.regexp_replace(path_of(url), "[^/]*$", "")
+    steps = F.split(F.regexp_extract(target, "(?s)^([^?#]*)", 1), "/")
+    rest = F.regexp_extract(target, "(?s)^[^?#]*(.*)$", 1)
+    joined = F.when(target.startswith("/"), steps).otherwise(F.concat(F.slice(F.split(folder, "/"), 1, F.greatest(F.size(F.split(folder, "/")) - 1, F.lit(0))), steps))
+    walked = F.aggregate(  # "." stays in a folder and ".." leaves it
+        F.filter(joined, lambda step: step != "."), F.array().cast("array<string>"),
+        lambda path, step: F.when(step == "..", F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(1)))).otherwise(F.array_append(path, step)))
+    path = F.regexp_replace(F.array_join(walked, "/"), "^/*", "/")
+    site = F.concat(scheme, F.lit("://"), host)
+    return F.when(host != "", F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+                  .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:") | target.startswith("#") | (target == ""), None)
+                  .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
+                  .when(target.startswith("?"), F.concat(site, path_of(url), target))
+                  .otherwise(F.concat(site, path, rest)))
 
-    Only absolute targets count, since a relative one stays on a page the rules already cover.
-    """
+
+def declared_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """Redirect (meta refresh) and canonical-link targets that pages declare, as ``url`` and full ``target``."""
     tags = pages.select(F.col(url_col).alias("url"), F.explode(
         F.regexp_extract_all(F.col(html_col), F.lit(_TAG), F.lit(0))).alias("tag"))
     target = F.when(F.col("tag").rlike(_CANONICAL), F.regexp_extract("tag", _HREF, 1)).when(
         F.col("tag").rlike(_REFRESH), F.regexp_extract("tag", _TARGET, 1))
-    return tags.select("url", target.alias("target")).where(
-        F.col("target").contains("://") & F.col("url").isNotNull())
+    return tags.select("url", target.alias("target")).select("url", resolve(F.col("url"), F.col("target")).alias("target")).where(
+        "target IS NOT NULL")
 
 
 def address(url: Column) -> Column:
-    """One spelling per address: scheme, query, fragment and a last slash do not count."""
-    return F.concat(host_of(url), F.regexp_replace(path_of(url), "/+$", ""))
+    """One spelling per address: scheme, fragment and a last slash do not count. Null without a host."""
+    name = F.concat(host_of(url), F.regexp_replace(path_of(url), "/+$", ""), F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)?", 1))
+    return F.when(host_of(url) != "", name)
 
 
 def filter_urls(pages: DataFrame, rules: list[UrlRule], links: DataFrame | None = None,

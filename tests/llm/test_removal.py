@@ -111,7 +111,7 @@ def test_near_copies_match_all_pairs(spark, texts):
     got = simhash.near_duplicates(frame(spark, texts)).collect()
     assert Counter((r.doc_id, r.fp % 2**64, r.component_id) for r in got) == expected
     kept = simhash.keep_one(frame(spark, texts)).collect()
-    assert Counter(r.doc_id for r in kept) == Counter([x for x in set(least.values()) if x is not None] + [None, None])
+    assert Counter(r.doc_id for r in kept) == Counter(least.values())
 
 
 def test_close_fingerprints_share_an_anchor(spark):

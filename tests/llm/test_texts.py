@@ -80,6 +80,12 @@ def measures(text):
     return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(inside))
 
 
+def test_number_signs_are_no_letters(spark):
+    model = langid.train(spark.createDataFrame([("ein Haus", "de"), ("a house", "en")], "text string, lang string"))
+    rows = langid.identify(spark.createDataFrame([(1, "½ ²"), (2, "x² Haus"), (3, "一")], "doc_id long, text string"), model).collect()
+    assert [r.lang_pred == "und" for r in sorted(rows)] == [True, False, False]
+
+
 def test_quality_measures(spark):
     line = "one two three four five six seven eight nine ten\n"
     texts = [*ODD, line * 3, line + "x " + line, "# $ |\n" * 4, "a b c d e f g h " * 2, " \n \n"]
@@ -109,6 +115,19 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     assert {r.host for r in got if r.page_id == 9} == {"www.bad.org"}
 
 
+def test_links_are_followed_from_the_page_that_declares_them(spark):
+    # Pages made up for the test.
+    link = '<link rel="canonical" href="{}">'
+    pages = [
+        (1, "http://site.net/x/page", link.format("../es/y")), (2, "http://site.net/x/p?id=1", link.format("/es/z")), (3, "http://site.net/x/p?id=2", ""),
+        (4, "https://other.net/a", link.format("//site.net/es/y")), (5, None, ""), (6, "no address", link.format("http://site.net/es/y")),
+        (7, "http://site.net/b", link.format("mailto:x@site.net")), (8, "http://site.net/es2", link.format("?q")), (9, "http://site.net/c/d", link.format("./e")),
+        (10, "http://free.org/", link.format("http://site.net/c/e#top")), (11, "http://far.org", link.format("http://site.net/es"))]
+    rules = [urls.UrlRule("block", "site.net/es/")]
+    got = {r.page_id: r.verdict for r in urls.filter_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()}
+    assert {page for page, verdict in got.items() if verdict == "block"} == {1, 2, 4}
+
+
 def test_toxicity_learns_from_positives_and_unlabelled_texts(spark):
     # Made-up words stand for the toxic ones.
     pick = random.Random(8)
@@ -189,3 +208,25 @@ def test_every_stage_takes_an_empty_table(spark):
     docs = spark.read.parquet(sample("sf0.001") + "/documents.parquet").limit(0)
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sample("sf0.001")).count() == 0, name
+
+
+def test_stages_keep_clashing_columns_and_rows_with_null_or_repeated_ids(spark, tmp_path):
+    extra = ["toxicity", "hit", "kept", "n_bytes", "n_removed", "n_spans", "name", "doc", "print", "count", "fp", "row"]
+    item = "one two three four five six seven eight nine ten"
+    own = lambda n: " ".join(f"w{n}x{i}" for i in range(90))
+    rows = [(None, own(1)), (None, own(2)), (None, own(2)), (None, f"{own(3)} {item}"), (4, own(4)), (4, own(5)), (7, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or ""), *extra) for i, t in rows],
+                                 ", ".join(["doc_id long, text string, lang string, source string, n_chars long", *(f"{c} string" for c in extra)]))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([(99, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    left = {}
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns
+        left[name] = sorted(((r.doc_id or 0, r.text or "") for r in found.collect()))
+        assert all(tuple(r)[5:] == tuple(extra) for r in found.collect())
+    every = sorted((i or 0, t or "") for i, t in rows)
+    assert left["toxicity"] == every
+    assert left["near copies"] == sorted(set(every))
+    assert left["repeated passages"] == [r for r in every if r[1] != own(2)]
+    assert left["benchmark contamination"] == [r for r in every if item not in r[1]]
