@@ -19,13 +19,20 @@ from carepulse.session import work_dir
 from carepulse.sources.tables import read_table
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Id and text of every document beside the whole row, so that no stage clashes with its other columns."""
+    return docs.select("doc_id", "text", F.struct("*").alias("doc"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the model, trained on this input, finds toxic, and those labelled so."""
+    """Drop documents that the model, trained on this input, finds toxic, and those labelled so.
+
+    A null text counts as empty, and a null id has no label.
+    """
     labels = read_table(spark, folder, "labels")
     model = toxicity.train(docs, labels)
     known = labels.where("toxic = 1").select("doc_id").distinct()
-    scored = toxicity.score(docs, model).where("toxicity < 0.5").select(*docs.columns)
-    return scored.join(known, "doc_id", "left_anti").select(*docs.columns)
+    return toxicity.score(packed(docs), model).where("toxicity < 0.5").join(known, "doc_id", "left_anti").select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,18 +41,25 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove passages of 400 bytes and more that occur twice; a document of nothing else goes."""
-    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
-    left = repeats.drop_repeats(docs, length=400, whole_characters=True).where("n_removed = 0 OR n_removed < n_bytes")
-    return left.withColumn("text", text).withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(
-        F.col("n_chars"))).select(*docs.columns)
+    """Remove passages of 400 bytes and more that occur twice; a document of nothing else goes.
+
+    Rows with null or equal ids are documents of their own.
+    """
+    left = repeats.drop_repeats(packed(docs), length=400, whole_characters=True).where("n_removed = 0 OR n_removed < n_bytes")
+    text = F.col("kept").cast("string")
+    cut = F.col("doc").withField("text", text).withField("n_chars", F.length(text).cast("long"))
+    return left.select(F.when(F.col("n_removed") > 0, cut).otherwise(F.col("doc")).alias("doc")).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter item."""
-    found = phrases.contamination(docs, read_table(spark, folder, "benchmark"))
-    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("hit")).distinct()
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("hit")), "left_anti").select(*docs.columns)
+    """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter item.
+
+    Documents are told apart by id and text, so null and repeated ids do no harm.
+    """
+    name = F.struct("doc_id", F.xxhash64("text").alias("print"))
+    found = phrases.contamination(docs.select(name.alias("name"), "text"), read_table(spark, folder, "benchmark"), id_col="name")
+    hit = found.where("n_hit > 0").select("name").distinct()
+    return packed(docs).withColumn("name", name).join(hit, "name", "left_anti").select("doc.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
