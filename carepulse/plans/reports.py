@@ -13,8 +13,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.operators import (
-    approx, diagnoses, kpis, medications, model, profiles, quality, readmissions, reconcile, services, status,
+    approx, cube, deidentify, diagnoses, episodes, kpis, medications, model, population, profiles, quality, readmissions,
+    reconcile, services, status,
 )
+from carepulse.session import work_dir
 from carepulse.sources.tables import read_table, read_tables
 
 # Parameters of the parameterized checks when none are given.
@@ -320,3 +322,25 @@ def patient_medication_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def diagnosis_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     return diagnoses.diagnosis_cooccurrence(read_table(spark, folder, "claims"))
+
+
+def care_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return episodes.care_episodes(_encounters(spark, folder))
+
+
+def population_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    return population.population_utilization(read_table(spark, folder, "patients"), _encounters(spark, folder))
+
+
+# Tables for other tools.
+
+
+def encounter_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return cube.encounter_cube(_encounters(spark, folder), read_table(spark, folder, "organizations"), read_table(spark, folder, "payers"))
+
+
+def deidentified_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters for research; each patient's random key is written down before it is used."""
+    path, encounters = work_dir(spark, "released_patients"), _encounters(spark, folder)
+    deidentify.released_patients(read_table(spark, folder, "patients"), encounters).write.parquet(path)
+    return deidentify.deidentified_encounters(encounters, spark.read.parquet(path))
