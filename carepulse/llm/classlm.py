@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +25,7 @@ from carepulse.session import work_dir
 
 # Shares of all tokens from which a word takes part in the exchange, or is sent
 # to every task; so there are never more than this many such words.
-MOST_EXCHANGED = 20_000
+MOST_EXCHANGED = 100_000
 MOST_SENT = 500_000
 # Words and occurrences that a task gathers before it passes its sums on.
 MOST_HELD = 200_000
@@ -60,27 +60,40 @@ class ClassModel:
         return np.concatenate(([end], np.where(numbers < 0, end - 1, numbers), [end]))
 
 
-def _neighbours(docs: DataFrame, model: ClassModel) -> np.ndarray:
+def _numbered(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """Every text as packed places in ``classes``, its ends included, so that no later pass splits words again."""
+    sent, path = docs.sparkSession.sparkContext.broadcast(model), work_dir(docs.sparkSession, "numbered-texts")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = sent.value
+        for batch in (whole.slice(i, 500) for whole in batches for i in range(0, whole.num_rows, 500)):
+            slots = [model.slots(model.numbers(text.as_py())[0]).astype("<u4").tobytes() for text in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(slots, pa.binary())], names=["slots"])
+
+    docs.select("text").mapInArrow(run, "slots binary").write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _neighbours(numbered: DataFrame, classes: np.ndarray) -> np.ndarray:
     """For each frequent word, all others and ends: how often each class stands before and after."""
-    sent, k, size = docs.sparkSession.sparkContext.broadcast(model), int(model.classes.max()) + 1, len(model.classes)
+    sent, k, size = numbered.sparkSession.sparkContext.broadcast(classes), int(classes.max()) + 1, len(classes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, held = sent.value, np.zeros(size * 2 * k, np.int64)
-        for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                slots = np.concatenate([model.slots(model.numbers(t.as_py())[0]) for t in batch.column(0)[i : i + 500]])
-                left, right = slots[:-1], slots[1:]
-                inside = ~((left == size - 1) & (right == size - 1))  # the end of one text and the start of the next
-                left, right = left[inside], right[inside]
-                held += np.bincount(right * 2 * k + model.classes[left], minlength=len(held))
-                held += np.bincount(left * 2 * k + k + model.classes[right], minlength=len(held))
+        classes, held = sent.value, np.zeros(size * 2 * k, np.int64)
+        for batch in (whole.slice(i, 500) for whole in batches for i in range(0, whole.num_rows, 500)):
+            slots = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4").astype(np.int64)
+            left, right = slots[:-1], slots[1:]
+            inside = ~((left == size - 1) & (right == size - 1))  # the end of one text and the start of the next
+            left, right = left[inside], right[inside]
+            np.add.at(held, right * 2 * k + classes[left], 1)
+            np.add.at(held, left * 2 * k + k + classes[right], 1)
         table = held.reshape(size, 2 * k)
         seen = np.flatnonzero(table.any(axis=1))
         yield pa.RecordBatch.from_arrays(
             [pa.array(seen), *(pa.array(table[seen, c]) for c in range(2 * k))], names=["slot", *(f"n{c}" for c in range(2 * k))])
 
     columns = [f"n{c}" for c in range(2 * k)]
-    rows = docs.select("text").mapInArrow(run, ", ".join(f"{c} bigint" for c in ["slot", *columns]))
+    rows = numbered.mapInArrow(run, ", ".join(f"{c} bigint" for c in ["slot", *columns]))
     summed = rows.groupBy("slot").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
     table = np.zeros((size, 2 * k))
     if len(summed):
@@ -155,11 +168,12 @@ def _join_classes(docs: DataFrame, model: ClassModel, around: np.ndarray) -> Dat
 
 
 def _paths(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
-    """The classes along every text (``id``, ``text``), ends included, as packed numbers.
+    """The classes along every text (``id``, ``text``), ends included, as packed numbers in ``path``.
 
-    Rare words stand as words without a class in ``path``; ``found`` has the
-    place, count and class of those that the training texts hold. ``base`` and
-    ``inside`` sum the logarithms of the frequent words' counts and shares.
+    ``base`` and ``inside`` sum the logarithms of the words' counts and of their
+    shares in their classes. Rare words first stand as words without a class;
+    the count and class of those that the training texts hold are joined. The
+    result is written down, as both training and scoring use it.
     """
     spark, sent = docs.sparkSession, docs.sparkSession.sparkContext.broadcast(model)
 
@@ -189,17 +203,29 @@ def _paths(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
     found = texts.select("row", F.explode(F.arrays_zip("places", "items")).alias("rare")).select(
         "row", F.col("rare.places").alias("place"), F.col("rare.items").alias("item")).join(counts, "item").groupBy("row").agg(
         F.collect_list("place").alias("places"), F.collect_list("n").alias("counts"), F.collect_list("class").alias("classes"))
-    return texts.drop("places", "items").join(found, "row", "left").select(
-        "id", "n_tokens", "base", "inside", "path", "places", "counts", "classes")
 
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = sent.value.sizes
+        for batch in batches:
+            base, inside, paths = batch.column("base").to_numpy().copy(), batch.column("inside").to_numpy().copy(), []
+            for i, (path, *rare) in enumerate(zip(*(batch.column(c) for c in ("path", "places", "counts", "classes")))):
+                path = path.as_py()
+                if rare[0].is_valid:
+                    places, counts, classes = (x.values.to_numpy() for x in rare)
+                    whole = np.frombuffer(path, "<u2").copy()
+                    whole[places] = classes
+                    path = whole.tobytes()
+                    base[i] += np.log10(counts + 1.0).sum()
+                    inside[i] += np.log10(counts / sizes[classes]).sum()
+                paths.append(path)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("n_tokens"), pa.array(base), pa.array(inside), pa.array(paths, pa.binary())],
+                names=["id", "n_tokens", "base", "inside", "path"])
 
-def _filled(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Of each text the whole path, and the counts and classes of its rare words."""
-    for path, *found in zip(*(batch.column(c) for c in ("path", "places", "counts", "classes"))):
-        places, counts, classes = (np.zeros(0, np.int64) if x.values is None else x.values.to_numpy() for x in found)
-        whole = np.frombuffer(path.as_py(), "<u2").astype(np.int64)
-        whole[places] = classes
-        yield whole, counts, classes
+    filled = work_dir(spark, "text-paths")
+    texts.drop("places", "items").join(found, "row", "left").mapInArrow(
+        fill, T.StructType([schema[c] for c in ("id", "n_tokens", "base", "inside", "path")])).write.parquet(filled)
+    return spark.read.parquet(filled)
 
 
 def _follows(paths: DataFrame, k: int) -> np.ndarray:
@@ -208,22 +234,19 @@ def _follows(paths: DataFrame, k: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(k * k, np.int64)
         for batch in batches:
-            for path, _, _ in _filled(batch):
+            for path in batch.column(0):
+                path = np.frombuffer(path.as_py(), "<u2").astype(np.int64)
                 held += np.bincount(path[:-1] * k + path[1:], minlength=k * k)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(k * k)), pa.array(held)], names=["cell", "n"])
 
     table = np.zeros(k * k)
-    for cell, n in paths.mapInArrow(run, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n")).collect():
+    for cell, n in paths.select("path").mapInArrow(run, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n")).collect():
         table[cell] = n
     return table.reshape(k, k)
 
 
-def train(docs: DataFrame, text_col: str = "text", classes: int = 16, sweeps: int = 4) -> tuple[ClassModel, DataFrame]:
-    """Learn from all rows; returns the model and all words with count and class (``item``, ``n``, ``class``).
-
-    Only words above a fixed share of all tokens reach the driver. An empty
-    table gives a model without words.
-    """
+def _cluster(rows: DataFrame, classes: int, sweeps: int) -> tuple[ClassModel, DataFrame]:
+    """The model of all texts but for its transitions, and all words with count and class."""
 
     def words(batch: pa.RecordBatch) -> Iterator[tuple[str, Counter]]:
         for text in batch.column(0):
@@ -233,8 +256,7 @@ def train(docs: DataFrame, text_col: str = "text", classes: int = 16, sweeps: in
         often = counts.where(F.col("n") * most >= tokens).toPandas().sort_values(["n", "item"], ascending=[False, True])
         return {w.encode(): i for i, w in enumerate(often["item"])}, often["n"].to_numpy(np.int64), often
 
-    spark, k = docs.sparkSession, classes + 2
-    rows = docs.select(F.col(text_col).cast("binary").alias("text"))
+    spark, k = rows.sparkSession, classes + 2
     path = work_dir(spark, "word-counts")
     count_items(rows, words).select("item", "n").write.parquet(path)
     counts = spark.read.parquet(path)
@@ -244,19 +266,31 @@ def train(docs: DataFrame, text_col: str = "text", classes: int = 16, sweeps: in
     numbers, n, often = frequent(counts, MOST_EXCHANGED)
     start = np.concatenate((np.arange(len(n)) % classes, [classes, classes + 1])).astype(np.int64)
     model = ClassModel(numbers, n, start, np.zeros(k), np.zeros((k, k)), tokens, types + (texts > 0), texts)
+    numbered = _numbered(rows, model)
     for sweep in range(sweeps):
-        model.classes = _exchange(model.classes, _neighbours(rows, model), n.astype(float), sweep)
+        model.classes = _exchange(model.classes, _neighbours(numbered, model.classes), n.astype(float), sweep)
 
     often["class"] = model.classes[:-2]
     path = work_dir(spark, "word-classes")
-    _join_classes(rows, model, _neighbours(rows, model)).unionByName(
+    _join_classes(rows, model, _neighbours(numbered, model.classes)).unionByName(
         spark.createDataFrame(often, "item string, n bigint, class bigint")).write.parquet(path)
     counts = spark.read.parquet(path)
     for row in counts.groupBy("class").agg(F.sum("n").alias("n")).collect():
         model.sizes[row["class"]] = row.n
     model.words, model.counts, often = frequent(counts, MOST_SENT)
     model.classes = np.concatenate((often["class"].to_numpy(np.int64), [classes, classes + 1]))
-    model.follows = _follows(_paths(rows.select(F.lit(0).alias("id"), "text"), model, counts), k)
+    return model, counts
+
+
+def train(docs: DataFrame, text_col: str = "text", classes: int = 16, sweeps: int = 4) -> tuple[ClassModel, DataFrame]:
+    """Learn from all rows; returns the model and all words with count and class (``item``, ``n``, ``class``).
+
+    Only words above a fixed share of all tokens reach the driver. An empty
+    table gives a model without words.
+    """
+    rows = docs.select(F.col(text_col).cast("binary").alias("text"))
+    model, counts = _cluster(rows, classes, sweeps)
+    model.follows = _follows(_paths(rows.select(F.lit(0).alias("id"), "text"), model, counts), classes + 2)
     return model, counts
 
 
@@ -269,25 +303,38 @@ def score(docs: DataFrame, model: ClassModel, counts: DataFrame, id_col: str = "
     and classes of rare words are joined, those of frequent words are sent
     along. Words not seen in training share one class of their own.
     """
-    sent, unseen = docs.sparkSession.sparkContext.broadcast(model), len(model.follows) - 2
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    return _scored(_paths(texts, model, counts), model).withColumnRenamed("id", id_col)
+
+
+def train_and_score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", classes: int = 16,
+                    sweeps: int = 4) -> tuple[ClassModel, DataFrame]:
+    """Learn from the rows where ``learn`` is true and score all, as ``train`` and ``score`` do, looking up all words once."""
+    texts = docs.select(F.struct(F.col(id_col).alias("id"), learn.alias("learn")).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    model, counts = _cluster(texts.where("id.learn").select("text"), classes, sweeps)
+    paths = _paths(texts, model, counts)
+    model.follows = _follows(paths.where("id.learn"), classes + 2)
+    return model, _scored(paths, model).withColumn("id", F.col("id.id")).withColumnRenamed("id", id_col)
+
+
+def _scored(paths: DataFrame, model: ClassModel) -> DataFrame:
+    """Scores of texts from the classes along them."""
     end, base_log = math.log10(model.texts + 1), math.log10(model.tokens + model.types + 1)
+    follows, unseen, empty = model.follows, len(model.follows) - 2, model.texts == 0
+    steps = np.log10((follows + 1) / (follows.sum(1, keepdims=True) + len(follows)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
-        steps = np.log10((model.follows + 1) / (model.follows.sum(1, keepdims=True) + len(model.follows)))
         for batch in batches:
             n_tokens, base, inside = (batch.column(c).to_numpy() for c in ("n_tokens", "base", "inside"))
-            known, more, total = np.zeros(len(base), np.int64), np.zeros(len(base)), np.zeros(len(base))
-            for i, (path, counts, classes) in enumerate(_filled(batch)):
-                known[i] = len(path) - 1 - (path == unseen).sum() - (model.texts == 0)
-                more[i] = np.log10(counts + 1.0).sum()
-                total[i] = np.log10(counts / model.sizes[classes]).sum() + steps[path[:-1], path[1:]].sum()
-            total += inside
+            known, total = np.zeros(len(base), np.int64), inside.copy()
+            for i, path in enumerate(batch.column("path")):
+                path = np.frombuffer(path.as_py(), "<u2")
+                known[i] = len(path) - 1 - (path == unseen).sum() - empty
+                total[i] += steps[path[:-1], path[1:]].sum()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *map(pa.array, (n_tokens, known, base + more + end - base_log * n_tokens, total, 10 ** (-total / n_tokens)))],
-                names=[id_col, "n_tokens", "n_known", "base_score", "score", "perplexity"])
+                [batch.column("id"), *map(pa.array, (n_tokens, known, base + end - base_log * n_tokens, total, 10 ** (-total / n_tokens)))],
+                names=["id", "n_tokens", "n_known", "base_score", "score", "perplexity"])
 
-    schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), *T._parse_datatype_string(
+    schema = T.StructType([paths.schema["id"], *T._parse_datatype_string(
         "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double").fields])
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return _paths(texts, model, counts).mapInArrow(run, schema)
+    return paths.mapInArrow(run, schema)

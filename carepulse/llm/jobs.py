@@ -87,8 +87,8 @@ def model_scores_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class-model score of every document, learned from six sevenths of them."""
     docs = read_table(spark, folder, "documents")
     held_out = split_of("doc_id", 7) == 2
-    model, counts = classlm.train(docs.where(~held_out))
-    return classlm.score(docs, model, counts).select(
+    model, scores = classlm.train_and_score(docs, ~held_out)
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score", "perplexity")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from carepulse.llm import bpe, chat, classlm, jobs, langid, quality, toxicity, urls
-from conftest import sample
+from conftest import assert_same_rows, sample
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD = [None, "", " ", "\n\n  \t", "123 !!", "Don't we'll 12ab  x\n", "é" * 700, "a" * 5000, "日本語のテキスト 🙂🙂", " x  y",
@@ -168,6 +168,9 @@ def test_class_model_counts_and_scores(spark):
         assert (row.n_tokens, row.n_known) == (len(words), sum(w in seen for w in words))
         assert math.isclose(row.base_score, sum(math.log10((seen[w] + 1) / (total + len(seen) + 1)) for w in words), rel_tol=1e-9)
         assert row.score < 0 and math.isclose(row.perplexity, 10 ** (-row.score / row.n_tokens))
+    both = frame(spark, texts + fresh)
+    _, together = classlm.train_and_score(both, F.col("doc_id") < len(texts), classes=3)
+    assert_same_rows(together.collect(), classlm.score(both, model, counts).collect())
     nothing, none = classlm.train(frame(spark, texts).limit(0))
     assert classlm.score(frame(spark, fresh), nothing, none).where("n_known = 0").count() == len(fresh)
 
