@@ -30,6 +30,8 @@ MOST_SENT = 500_000
 # Words and occurrences that a task gathers before it passes its sums on.
 MOST_HELD = 200_000
 MOST_PENDING = 1_000_000
+# Classes are numbered below this.
+CLASS_CODES = 65_536
 
 
 @dataclass
@@ -200,30 +202,28 @@ def _paths(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
     path = work_dir(spark, "text-classes")
     docs.select(F.monotonically_increasing_id().alias("row"), "id", "text").mapInArrow(run, schema).write.parquet(path)
     texts = spark.read.parquet(path)
+    sizes = F.array(*(F.lit(float(n)) for n in model.sizes))
     found = texts.select("row", F.explode(F.arrays_zip("places", "items")).alias("rare")).select(
         "row", F.col("rare.places").alias("place"), F.col("rare.items").alias("item")).join(counts, "item").groupBy("row").agg(
-        F.collect_list("place").alias("places"), F.collect_list("n").alias("counts"), F.collect_list("class").alias("classes"))
+        F.collect_list(F.col("place") * F.lit(CLASS_CODES) + F.col("class")).alias("classes"),
+        F.sum(F.log10(F.col("n") + 1)).alias("more"), F.sum(F.log10(F.col("n") / F.get(sizes, F.col("class").cast("int")))).alias("shares"))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = sent.value.sizes
         for batch in batches:
-            base, inside, paths = batch.column("base").to_numpy().copy(), batch.column("inside").to_numpy().copy(), []
-            for i, (path, *rare) in enumerate(zip(*(batch.column(c) for c in ("path", "places", "counts", "classes")))):
-                path = path.as_py()
-                if rare[0].is_valid:
-                    places, counts, classes = (x.values.to_numpy() for x in rare)
-                    whole = np.frombuffer(path, "<u2").copy()
-                    whole[places] = classes
-                    path = whole.tobytes()
-                    base[i] += np.log10(counts + 1.0).sum()
-                    inside[i] += np.log10(counts / sizes[classes]).sum()
-                paths.append(path)
+            paths = []
+            for path, classes in zip(batch.column("path"), batch.column("classes")):
+                whole = np.frombuffer(path.as_py(), "<u2").copy()
+                if classes.is_valid:
+                    places, found = np.divmod(classes.values.to_numpy(), CLASS_CODES)
+                    whole[places] = found
+                paths.append(whole.tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("n_tokens"), pa.array(base), pa.array(inside), pa.array(paths, pa.binary())],
+                [*(batch.column(c) for c in ("id", "n_tokens", "base", "inside")), pa.array(paths, pa.binary())],
                 names=["id", "n_tokens", "base", "inside", "path"])
 
     filled = work_dir(spark, "text-paths")
-    texts.drop("places", "items").join(found, "row", "left").mapInArrow(
+    added = lambda known, rare: (F.col(known) + F.coalesce(rare, F.lit(0.0))).alias(known)
+    texts.join(found, "row", "left").select("id", "n_tokens", added("base", "more"), added("inside", "shares"), "path", "classes").mapInArrow(
         fill, T.StructType([schema[c] for c in ("id", "n_tokens", "base", "inside", "path")])).write.parquet(filled)
     return spark.read.parquet(filled)
 
