@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -77,6 +78,26 @@ def test_passages_of_an_empty_table(spark, texts):
     assert repeats.drop_repeats(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_only_excerpts_that_share_a_key_are_sorted(monkeypatch):
+    sorted_texts, sort = [], repeats.suffixes_down
+    monkeypatch.setattr(repeats, "suffixes_down", lambda text, *rest: sorted_texts.append(bytes(text)) or sort(text, *rest))
+    copied, alone, one, other = b"c" * 30, b"d" * 30, b"shared" * 5 + b"x", b"y" + b"shared" * 5
+    found = [(1, 1, copied), (1, 2, copied), (2, 3, alone), (3, 4, one), (3, 5, other)]  # key, row, excerpt
+    columns = [[key for key, _, _ in found], [row for _, row, _ in found], [0] * 5, [0] * 5, [text for _, _, text in found], [text for _, _, text in found]]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "row", "twin", "first", "print", "excerpt"])
+    spans = [tuple(r.values()) for out in repeats._shard_spans(30, 1000)(iter([batch])) for r in out.to_pylist()]
+    assert sorted(spans) == [(1, 0, 0, 30), (2, 0, 0, 30), (4, 0, 0, 30), (5, 0, 1, 31)]
+    assert sorted_texts == [one + repeats.END + other + repeats.END]
+
+
+def test_prose_that_shares_only_short_phrases_is_not_cut_out():
+    phrase = b"in the middle of the night "
+    first, second = (b"".join(prose(seed + i, 20).encode() + phrase for i in range(40)) for seed in (100, 200))
+    windows = [repeats.Windows(text, 400) for text in (first, second)]
+    keys, times = np.unique(np.concatenate([w.key for w in windows]), return_counts=True)
+    assert not (times > 1).any(), keys[times > 1]
+
+
 @pytest.mark.parametrize("held", [10, 10_000])
 def test_suffix_order_and_common_prefixes(tmp_path, held):
     pick = random.Random(held)
