@@ -41,11 +41,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove passages of 400 bytes and more that occur twice; a document of nothing else goes.
+    """Remove passages of 200 bytes and more that occur twice; a document of nothing else goes.
 
-    Rows with null or equal ids are documents of their own.
+    This length covers passages of 50 words, most of which take fewer than 400
+    bytes. Rows with null or equal ids are documents of their own.
     """
-    left = repeats.drop_repeats(packed(docs), length=400, whole_characters=True).where("n_removed = 0 OR n_removed < n_bytes")
+    left = repeats.drop_repeats(packed(docs), length=200, whole_characters=True).where("n_removed = 0 OR n_removed < n_bytes")
     text = F.col("kept").cast("string")
     cut = F.col("doc").withField("text", text).withField("n_chars", F.length(text).cast("long"))
     return left.select(F.when(F.col("n_removed") > 0, cut).otherwise(F.col("doc")).alias("doc")).select("doc.*")

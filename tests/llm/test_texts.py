@@ -233,3 +233,11 @@ def test_stages_keep_clashing_columns_and_rows_with_null_or_repeated_ids(spark,
     assert left["near copies"] == sorted(set(every))
     assert left["repeated passages"] == [r for r in every if r[1] != own(2)]
     assert left["benchmark contamination"] == [r for r in every if item not in r[1]]
+
+
+def test_pipeline_cuts_a_repeated_passage_of_just_over_fifty_words(spark):
+    passage = " ".join(f"w{i:03}" for i in range(51))
+    texts = [f"{name} begins here. {passage} And {name} ends here." for name in ("A1", "B2", "C3")] + ["no passage in here"]
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in enumerate(texts)], "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert left == {0: "A1A1 ends here.", 1: "B2B2 ends here.", 2: "C3C3 ends here.", 3: texts[3]}
