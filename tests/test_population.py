@@ -81,3 +81,9 @@ def test_no_released_patient_stands_out(spark):
     rows = reports.deidentified_encounters(spark, sample("sf0.01"))
     groups = rows.groupBy(*deidentify.TRAITS).agg(F.count_distinct("patient_key").alias("n")).collect()
     assert groups and min(g.n for g in groups) >= deidentify.SMALLEST_GROUP
+
+
+def test_the_cube_counts_patients_without_copying_encounters(spark):
+    found = reports.encounter_cube(spark, sample("sf0.001"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Expand" in line and "patient_id" in line]
