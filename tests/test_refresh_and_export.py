@@ -6,6 +6,7 @@ import datetime as dt
 import re
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from carepulse.operators import export, model
@@ -109,3 +110,12 @@ def test_csv_export_reads_back_as_the_extract(spark, tmp_path, folder):
 def test_split_keeps_quoted_line_breaks():
     text = 'a,b\n1,"x\ny"\n2,"say ""hi"""\n'
     assert export.split_csv_text(text) == ["a,b", '1,"x\ny"', '2,"say ""hi"""']
+
+
+def test_a_long_file_is_read_back_in_small_batches():
+    texts = ["\n".join(f"{name}{i}" for i in range(12_000)) for name in "ab"]
+    batch = pa.RecordBatch.from_arrays([pa.array(["a", "b"]), pa.array(texts)], names=["file_name", "value"])
+    out = list(export._split_files(iter([batch])))
+    assert max(part.num_rows for part in out) <= 5_000
+    rows = [tuple(r.values()) for part in out for r in part.to_pylist()]
+    assert rows == [(name, i, f"{name}{i}") for name in "ab" for i in range(12_000)]
