@@ -8,6 +8,7 @@ Merges are checked against a plain-Python statement of the same rule.
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 from decimal import Decimal
 from pathlib import Path
 
@@ -64,6 +65,15 @@ def test_split_keeps_quoted_line_breaks_and_skips_header_and_blank_lines():
     assert len(recs[2][1]) == 2
 
 
+def test_split_holds_no_second_copy_of_a_file():
+    text = "a,b\n" + "1,two\n" * 500_000
+    tracemalloc.start()
+    assert sum(1 for _ in deliveries.split_records(text)) == 500_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < len(text) / 10
+
+
 def test_strict_load_accepts_typed_rows_and_quarantines_the_rest(spark):
     received = dt.datetime(2021, 1, 1, tzinfo=UTC)
     files = _files(spark, [("orgs/a.csv", "organizations", received, _org_file())])
