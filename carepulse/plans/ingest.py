@@ -118,7 +118,8 @@ class Batch:
         else:  # nobody reads a table before its first commit, so it is written in place
             before, path = stored, f"{self.state}/tables/{name}"
             self.tables.append(name)
-        merged(before).withColumn("bucket", bucket).hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        # Each task writes its rows of every part where they are: moving the whole table once more would cost more than its many files.
+        merged(before).withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(path)
         return self.spark.read.parquet(path).drop("bucket")
 
     def add(self, name: str, keys: list[str], sums: DataFrame) -> DataFrame | None:
