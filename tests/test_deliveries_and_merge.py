@@ -174,6 +174,16 @@ def test_encounter_merge_matches_the_rule(spark):
     assert [c is None for _, _, c in got] == [c is None for _, _, c in expected]
 
 
+def test_only_rows_that_may_have_a_delivered_id_are_set_apart(spark):
+    stored = spark.range(2000).select(F.when(F.col("id") > 0, F.col("id").cast("string")).alias("id"))
+    ids = spark.range(1, 101).select(F.col("id").cast("string").alias("id"))
+    known, others = (part.collect() for part in merge.split_by_ids(stored, F.col("id"), ids))
+    assert {r.id for r in known} >= {str(i) for i in range(1, 101)}
+    assert len(known) < 600
+    assert sorted(map(str, (r.id for r in known + others))) == sorted(map(str, (r.id for r in stored.collect())))
+    assert [part.count() for part in merge.split_by_ids(stored, F.col("id"), ids.limit(0))] == [0, 2000]
+
+
 def test_dimension_upsert_keeps_one_row_per_normalized_id(spark):
     t0 = dt.datetime(2021, 1, 1, tzinfo=UTC)
     schema = "id string, name string"
