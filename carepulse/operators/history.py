@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carepulse import schemas
 from carepulse.functions.keys import normalize_uuid
-from carepulse.operators.merge import WINNER_ORDER
+from carepulse.operators.merge import WINNER_ORDER, split_by_ids
 
 
 def normalized(rows: DataFrame) -> list:
@@ -38,6 +38,8 @@ def version_history(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         *cols, (F.col("_before") + F.col("_number")).cast("int").alias("version_number"), F.col("received_at").alias("valid_from"),
         F.coalesce("_next", "_next_day").alias("valid_to"))
     replaced = days.where("_first IS NOT NULL").select(F.col("id").alias("_key"), F.col("_first").alias("valid_to"))
-    base = stored.select(*normalized(stored)).join(replaced, F.col("id") == F.col("_key"), "left").select(
+    known, others = split_by_ids(stored.select(*normalized(stored)), F.col("id"), delivered)
+    known = known.join(replaced, F.col("id") == F.col("_key"), "left").drop("_key")
+    base = others.withColumn("valid_to", F.lit(None).cast("timestamp")).unionByName(known).select(
         *cols, F.lit(0).alias("version_number"), F.lit(None).cast("timestamp").alias("valid_from"), "valid_to")
     return base.unionByName(versions).withColumn("is_current", F.col("valid_to").isNull())
