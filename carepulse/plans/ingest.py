@@ -217,7 +217,9 @@ def ingest(
     keys = fresh.where("loaded").select("file_name", "received_at")
     to_load = deliveries.distinct_deliveries(files).join(keys, ["file_name", "received_at"], "left_semi")
     staged_path = f"{state}/staged/batch={batch}"
-    loads.checked(deliveries.records(to_load)).write.mode("overwrite").parquet(staged_path)
+    checked = loads.checked(deliveries.records(to_load))
+    rejected_text = F.when(F.size("_violations") > 0, F.col("raw_record"))  # the fields of accepted records hold all of it
+    checked.withColumn("raw_record", rejected_text).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
 
     for table in sorted(loaded_kinds & set(schemas.TABLES)):

@@ -239,6 +239,14 @@ def _table(spark, state):
     return sorted((r["id"], r["total_claim_cost"]) for r in got)
 
 
+def test_ingest_keeps_the_raw_text_of_rejected_records_only(spark, tmp_path):
+    ingest.ingest(spark, _delivery_files(spark), str(tmp_path), lambda t: _stored(spark))
+    staged = spark.read.parquet(f"{tmp_path}/staged")
+    assert staged.count() == 5
+    assert [r.raw_record for r in staged.where("raw_record IS NOT NULL").collect()] == ["broken,row"]
+    assert [r.raw_record for r in ingest.quarantined(spark, str(tmp_path)).collect()] == ["broken,row"]
+
+
 def test_ingest_in_batches_equals_one_run_and_reruns_change_nothing(spark, tmp_path):
     files = _delivery_files(spark)
     one = str(tmp_path / "one")
