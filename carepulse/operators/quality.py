@@ -1,10 +1,10 @@
 """Data-quality checks over the raw tables.
 
 Each check returns one ``(check_name, issue_count)`` row and never filters or
-fails. The fused report reads the encounters once for seven checks: it attaches
-three match flags with left joins to the distinct dimension keys and counts
-every condition in one aggregate; only the uniqueness check needs a second pass
-(a grouped count by normalized id, combined map-side).
+fails. The report counts the checks that need only the encounter row in one
+pass. Keys are compared with a dimension as one count per distinct key, summed
+where the encounters are read, so no encounter row is moved to be matched. The
+uniqueness check is a grouped count by normalized id.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ ROW_CHECKS = [
     COVERAGE_EXCEEDS_CLAIM,
     STOP_BEFORE_START,
 ]
+# The row checks that need no other table.
+OWN_CHECKS = [MISSING_KEYS, NEGATIVE_COSTS, COVERAGE_EXCEEDS_CLAIM, STOP_BEFORE_START]
 VALIDITY_CHECKS = [NEGATIVE_COSTS, COVERAGE_EXCEEDS_CLAIM, STOP_BEFORE_START]
 
 
@@ -145,12 +147,12 @@ def stop_before_start(encounters: DataFrame) -> DataFrame:
 
 
 def _unmatched(encounters: DataFrame, dim: DataFrame, column: str, name: str, null_counts: bool) -> DataFrame:
-    e = encounters.select(uuid_key(F.col(column)).alias("_k"))
+    e = encounters.groupBy(uuid_key(F.col(column)).alias("_k")).agg(F.count(F.lit(1)).alias("_rows"))
     if not null_counts:
         e = e.where(F.col("_k").isNotNull())
     keys = dimension_keys(dim, "_dk")
     orphans = e.join(keys, e["_k"] == keys["_dk"], "left_anti")
-    return orphans.agg(*_check_row(name, F.count(F.lit(1))))
+    return orphans.agg(*_check_row(name, F.coalesce(F.sum("_rows"), F.lit(0))))
 
 
 def unmatched_patients(encounters: DataFrame, patients: DataFrame) -> DataFrame:
@@ -174,13 +176,13 @@ def with_status(checks: DataFrame) -> DataFrame:
     ).orderBy(F.desc("issue_count"), "check_name")
 
 
-def _row_check_counts(flagged: DataFrame) -> DataFrame:
-    """One row per row check, from a single aggregate over the flagged rows."""
+def _own_check_counts(encounters: DataFrame) -> DataFrame:
+    """One row per check of ``OWN_CHECKS``, from a single aggregate over the encounters."""
     conds = row_check_conditions()
-    counts = flagged.agg(*(_count_if(conds[n]).alias(f"c{i}") for i, n in enumerate(ROW_CHECKS)))
+    counts = encounters.agg(*(_count_if(conds[n]).alias(f"c{i}") for i, n in enumerate(OWN_CHECKS)))
     stack = "stack({n}, {pairs}) as (check_name, issue_count)".format(
-        n=len(ROW_CHECKS),
-        pairs=", ".join(f"'{name}', c{i}" for i, name in enumerate(ROW_CHECKS)),
+        n=len(OWN_CHECKS),
+        pairs=", ".join(f"'{name}', c{i}" for i, name in enumerate(OWN_CHECKS)),
     )
     return counts.selectExpr(stack)
 
@@ -189,8 +191,13 @@ def quality_checks(
     encounters: DataFrame, patients: DataFrame, organizations: DataFrame, payers: DataFrame
 ) -> DataFrame:
     """The eight checks as (check_name, issue_count), unordered."""
-    flagged = with_match_flags(encounters, patients, organizations, payers)
-    return _row_check_counts(flagged).unionByName(duplicate_ids(encounters))
+    return (
+        _own_check_counts(encounters)
+        .unionByName(unmatched_patients(encounters, patients))
+        .unionByName(unmatched_organizations(encounters, organizations))
+        .unionByName(unmatched_payers(encounters, payers))
+        .unionByName(duplicate_ids(encounters))
+    )
 
 
 def quality_report(

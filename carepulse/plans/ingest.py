@@ -38,6 +38,9 @@ MERGED_TABLES = ("encounters", "patients", "organizations")
 # Parts of a merged table. More parts mean less to rewrite for a small delivery, and more files.
 BUCKETS = 16
 
+# Records are mostly ids in hex digits, which Parquet's default codec leaves at nearly their full length.
+PACKED = {"compression": "zstd"}
+
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -119,7 +122,7 @@ class Batch:
             before, path = stored, f"{self.state}/tables/{name}"
             self.tables.append(name)
         # Each task writes its rows of every part where they are: moving the whole table once more would cost more than its many files.
-        merged(before).withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        merged(before).withColumn("bucket", bucket).write.mode("overwrite").options(**PACKED).partitionBy("bucket").parquet(path)
         return self.spark.read.parquet(path).drop("bucket")
 
     def add(self, name: str, keys: list[str], sums: DataFrame) -> DataFrame | None:
@@ -146,8 +149,8 @@ def _put_in_place(spark: SparkSession, state: str, commit: Row) -> None:
     if not commit.changed or _read(spark, f"{state}/applied/batch={commit.batch}") is not None:
         return
     for name in commit.changed:
-        spark.read.parquet(f"{state}/changes/batch={commit.batch}/{name}").hint("rebalance", F.col("bucket")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{state}/tables/{name}")
+        spark.read.parquet(f"{state}/changes/batch={commit.batch}/{name}").hint("rebalance", F.col("bucket")).write.mode("overwrite").options(
+            partitionOverwriteMode="dynamic", **PACKED).partitionBy("bucket").parquet(f"{state}/tables/{name}")
     spark.range(1).write.mode("overwrite").parquet(f"{state}/applied/batch={commit.batch}")
 
 
@@ -219,11 +222,11 @@ def ingest(
     staged_path = f"{state}/staged/batch={batch}"
     checked = loads.checked(deliveries.records(to_load))
     rejected_text = F.when(F.size("_violations") > 0, F.col("raw_record"))  # the fields of accepted records hold all of it
-    checked.withColumn("raw_record", rejected_text).write.mode("overwrite").parquet(staged_path)
+    checked.withColumn("raw_record", rejected_text).write.mode("overwrite").options(**PACKED).parquet(staged_path)
     staged = spark.read.parquet(staged_path)
 
     for table in sorted(loaded_kinds & set(schemas.TABLES)):
-        loads.accepted_checked(staged, table).write.mode("overwrite").parquet(
+        loads.accepted_checked(staged, table).write.mode("overwrite").options(**PACKED).parquet(
             f"{state}/loaded/{table}/batch={batch}"
         )
     loads.quarantine_checked(staged).write.mode("overwrite").parquet(f"{state}/quarantine/batch={batch}")

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from carepulse import schemas
 from carepulse.functions.money import percent
+from carepulse.operators import quality
 from carepulse.plans import deliveries, merges, refresh
 from carepulse.sources.deliveries import split_records
 
@@ -82,3 +83,20 @@ def test_merged_encounters_have_normalized_keys(spark):
     merged = merges.incremental_encounter_merge(spark, sample("sf0.001"))
     for column in schemas.UUID_COLUMNS["encounters"]:
         assert merged.where(F.col(column).rlike("[A-Z{} ]")).count() == 0, column
+
+
+def test_keys_are_counted_before_they_are_matched(spark):
+    """Unmatched keys count once per encounter row, though only one row per key is moved to be matched."""
+    keys = [("p1", "o1", "y1"), ("P1 ", "o1", None), ("p2", "o2", "y2"), ("p2", None, "y2"), (None, "o2", "y1")]
+    encounters = spark.createDataFrame(
+        [(f"e{i % 4}", *row) for i, row in enumerate(keys)], "id string, patient_id string, organization_id string, payer_id string").selectExpr(
+        "*", "timestamp'2020-01-02' AS start_time", "timestamp'2020-01-01' AS stop_time", "-1.0 AS base_encounter_cost",
+        "1.0 AS total_claim_cost", "2.0 AS payer_coverage")
+    dimension = lambda *ids: spark.createDataFrame([(i,) for i in ids], "id string")
+    checks = quality.quality_checks(encounters, dimension("p1"), dimension("O1", "o1"), dimension("y1"))
+    assert {row.check_name: row.issue_count for row in checks.collect()} == {
+        quality.DUPLICATE_IDS: 1, quality.MISSING_KEYS: 1, quality.UNMATCHED_PATIENTS: 3, quality.UNMATCHED_ORGANIZATIONS: 2,
+        quality.UNMATCHED_PAYERS: 2, quality.NEGATIVE_COSTS: 5, quality.COVERAGE_EXCEEDS_CLAIM: 5, quality.STOP_BEFORE_START: 5}
+    nodes = [line.lstrip(" :+-") for line in checks._jdf.queryExecution().optimizedPlan().toString().splitlines()]
+    matched = [next(n for n in nodes[i + 1:] if not n.startswith(("Project", "Filter"))) for i, node in enumerate(nodes) if node.startswith("Join")]
+    assert len(matched) == 3 and all(node.startswith("Aggregate") for node in matched)
