@@ -8,7 +8,9 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from carepulse.functions.keys import packed_key, unpacked_key
 from carepulse.operators import export, model
 from carepulse.plans import exports, refresh, reports
 
@@ -107,6 +109,33 @@ def test_csv_export_reads_back_as_the_extract(spark, tmp_path, folder):
     assert all(s is None for s in ordered[len(real):])
 
 
+# Made-up keys in normal form: UUIDs, and texts that are none, some as long as a packed or an unpacked UUID.
+KEYS = ["00000000-0000-4000-8000-00000000000a", "ffffffff-ffff-4fff-bfff-ffffffffffff", "", "é-1", "sixteen letters!", "other than a uuid:",
+        "g0000000-0000-4000-8000-00000000000a", None]
+
+
+def test_packed_keys_are_told_apart_and_restored(spark):
+    rows = spark.createDataFrame([(k,) for k in KEYS], "key string").select("key", packed_key(F.col("key")).alias("packed"))
+    found = rows.select("key", "packed", unpacked_key(F.col("packed")).alias("again")).collect()
+    assert [r["again"] for r in found] == KEYS
+    assert len({None if r["packed"] is None else bytes(r["packed"]) for r in found}) == len(KEYS)
+    assert [len(r["packed"]) for r in found[:2]] == [16, 16]
+
+
+def test_the_extract_is_sorted_without_columns_that_follow_from_others(spark):
+    folder = sample("sf0.001")
+    one = reports.encounter_analysis(spark, folder).where("payer_coverage > 0 and stop_time > start_time").limit(1)
+    rows = one.drop("encounter_id").crossJoin(spark.createDataFrame([(k,) for k in KEYS], "encounter_id string")).select(*model.EXPORT_COLUMNS)
+    ordered = export.export_frame(rows)
+    assert [r["encounter_id"] for r in ordered.collect()] == [*sorted(KEYS[:-1], key=str.encode), None]
+    assert_same_rows(ordered.collect(), rows.collect())
+
+    plan = ordered._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    moved = next(below for line, below in zip(plan, plan[1:]) if line.strip(" +-").startswith("Sort ["))
+    assert "total_claim_cost" in moved
+    assert not [c for c in model.derived_columns() if c in moved]
+
+
 def test_split_keeps_quoted_line_breaks():
     text = 'a,b\n1,"x\ny"\n2,"say ""hi"""\n'
     assert export.split_csv_text(text) == ["a,b", '1,"x\ny"', '2,"say ""hi"""']
